@@ -324,3 +324,16 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def ingest_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_files.parse_sales_files(_inputs(spark, data_dir).tables.file_lines).lines
+
+
+# --- the whole monthly run ----------------------------------------------------
+
+def monthly_report_run(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                       threshold: float = sales.ANOMALY_THRESHOLD, n: int = 10) -> DataFrame:
+    """Write every monthly report dataset under ``output_root`` (by default a
+    fresh folder under the session's checkpoint root) and list them."""
+    from shoplens.plans.reports import run_monthly_reports
+    from shoplens.session import scratch_path
+
+    root = output_root or scratch_path(spark, "monthly-reports")
+    return run_monthly_reports(_inputs(spark, data_dir).tables, root, threshold, n)
