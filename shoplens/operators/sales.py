@@ -57,12 +57,13 @@ def attach_company(sales: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def price_lines(sales: DataFrame, registry: DataFrame,
-                threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+                threshold: float = ANOMALY_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
     """The franchisee sales report: one row per line with company, rounded
-    measures, totals, margin and status."""
+    measures, totals, margin and status (plus any ``keep`` columns of the
+    input, such as the delivery a line came in)."""
     return (line_totals(attach_company(sales, registry))
             .withColumn("status", line_status(threshold))
-            .select(*PRICED_LINE_COLUMNS))
+            .select(*PRICED_LINE_COLUMNS, *keep))
 
 
 def valid_lines(priced: DataFrame) -> DataFrame:
