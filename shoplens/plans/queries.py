@@ -337,3 +337,16 @@ def monthly_report_run(spark: SparkSession, data_dir: str, output_root: str | No
 
     root = output_root or scratch_path(spark, "monthly-reports")
     return run_monthly_reports(_inputs(spark, data_dir).tables, root, threshold, n)
+
+
+# --- models of normal sales -----------------------------------------------------
+
+def learned_line_anomalies(spark: SparkSession, data_dir: str, z: float = 6.0) -> DataFrame:
+    from shoplens.operators.estimates import learned_line_anomalies as flag
+    return flag(_inputs(spark, data_dir).priced, z)
+
+
+def missing_day_turnover_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators.estimates import missing_day_turnover_estimate as estimate
+    ri = _inputs(spark, data_dir)
+    return estimate(ri.long, ri.daily)
