@@ -41,17 +41,25 @@ def top_products_per_company(product_turnover: DataFrame, n: int = 10) -> DataFr
             .select("company", "ean_number", "net_total", F.col("rank").cast("int")))
 
 
-def approx_distinct_products_per_shop(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct bar code texts per shop (all lines)."""
-    return sales.groupBy("shop_id").agg(
-        F.approx_count_distinct("ean", rsd).cast("double").alias("approx_products"))
+def _distinct_estimate(col: str, lg_k: int) -> F.Column:
+    """Distinct-count estimate from a mergeable HLL sketch.  The sketch keeps an
+    exact list of hashes while a group is small, so small counts come out
+    exact; large groups cost 2**lg_k small registers (relative error about
+    1.04 / sqrt(2**lg_k), 1.6% for lg_k = 12)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def approx_distinct_shops_per_product(priced: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of the shops selling each product on valid lines."""
+def approx_distinct_products_per_shop(sales: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimate of the distinct bar code texts each shop sold (all lines)."""
+    return (sales.groupBy("shop_id")
+            .agg(_distinct_estimate("ean", lg_k).alias("approx_products")))
+
+
+def approx_distinct_shops_per_product(priced: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimate of the shops selling each product on valid lines."""
     return (with_ean_number(valid_lines(priced)).where(F.col("ean_number").isNotNull())
             .groupBy("ean_number")
-            .agg(F.approx_count_distinct("shop_id", rsd).cast("double").alias("approx_shops")))
+            .agg(_distinct_estimate("shop_id", lg_k).alias("approx_shops")))
 
 
 def approx_margin_quantiles_by_company(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
