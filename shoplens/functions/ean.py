@@ -17,9 +17,13 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (a character-set trim, no regex)."""
+    return F.btrim(_col(col), F.lit(WHITE_SPACE))
 
 
 def ean_number(col: Column | str) -> Column:

@@ -32,15 +32,22 @@ def completeness_long(daily: DataFrame) -> DataFrame:
     ``reported`` counts the shop's daily turnover rows that day (more than 1
     when it has rows under several companies); a shop's company is the one of
     its latest reported day, the greatest name on a tie.
+
+    One aggregation per shop gathers its company and a map from reported day to
+    row count (at most one entry per calendar day); the shop's cells are then
+    the global day list exploded and looked up in that map -- no join of an
+    exploded grid.
     """
     days = daily.select(F.array_sort(F.collect_set("sale_date"))).scalar()
-    shops = daily.groupBy("shop_id").agg(
-        F.max_by("company", F.struct("sale_date", "company")).alias("company"))
-    counts = daily.groupBy("shop_id", "sale_date").agg(F.count(F.lit(1)).alias("reported"))
-    grid = shops.select("company", "shop_id", F.explode(days).alias("sale_date"))
-    return (grid.join(counts, ["shop_id", "sale_date"], "left")
-            .withColumn("reported", F.coalesce("reported", F.lit(0).cast("long")))
-            .select("company", "shop_id", "sale_date", "reported", _status(F.col("reported")).alias("status")))
+    per_day = daily.groupBy("shop_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("company").alias("_day_company"))
+    shops = per_day.groupBy("shop_id").agg(
+        F.max_by("_day_company", "sale_date").alias("company"),
+        F.map_from_entries(F.collect_list(F.struct("sale_date", "n"))).alias("_seen"))
+    cells = shops.select("company", "shop_id", "_seen", F.explode(days).alias("sale_date"))
+    reported = F.coalesce(F.element_at("_seen", F.col("sale_date")), F.lit(0).cast("long"))
+    return cells.select("company", "shop_id", "sale_date", reported.alias("reported"),
+                        _status(reported).alias("status"))
 
 
 def completeness_matrix(long: DataFrame) -> DataFrame:
@@ -61,16 +68,17 @@ def month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
 def calendar_completeness(priced: DataFrame, clean: DataFrame, month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Every shop active at the month's end against every day of the month;
     ``reported`` is true when the shop id has a valid line that day, whatever
-    company the line carries."""
+    company the line carries.  Each shop's reported days (at most the days of
+    the month) are gathered into one array before meeting the shop list."""
     first, last = month_bounds(month)
     shops = reg.active_shops_as_of(clean, last).select("company", "shop_id").distinct()
     seen = (valid_lines(priced).where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-            .select("shop_id", "sale_date").distinct()
-            .withColumn("reported", F.lit(True)))
-    grid = shops.select("company", "shop_id",
-                        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("sale_date"))
-    return (grid.join(seen, ["shop_id", "sale_date"], "left")
-            .select("company", "shop_id", "sale_date", F.coalesce("reported", F.lit(False)).alias("reported")))
+            .groupBy("shop_id").agg(F.collect_set("sale_date").alias("_seen")))
+    cells = (shops.join(seen, "shop_id", "left")
+             .select("company", "shop_id", "_seen",
+                     F.explode(F.sequence(F.lit(first), F.lit(last))).alias("sale_date")))
+    reported = F.coalesce(F.array_contains("_seen", F.col("sale_date")), F.lit(False))
+    return cells.select("company", "shop_id", "sale_date", reported.alias("reported"))
 
 
 def missing_days_per_shop(long: DataFrame) -> DataFrame:

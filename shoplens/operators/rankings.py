@@ -38,7 +38,7 @@ def ranked_list(turnover: DataFrame, side: str = TOP, n: int = 10) -> DataFrame:
 
 
 def rank_within(df: DataFrame, group_cols: list[str], value_col: str, descending: bool = False,
-                out_col: str = "rank", buckets: int = 64) -> DataFrame:
+                out_col: str = "rank", buckets: int = 64, group_size_col: str | None = None) -> DataFrame:
     """Exact competition rank: 1 + rows of the same group with a strictly
     smaller value (strictly greater when ``descending``); ties share a rank.
 
@@ -51,17 +51,20 @@ def rank_within(df: DataFrame, group_cols: list[str], value_col: str, descending
          bucket, the counts of smaller values;
       4. join the rank back on (group, value).
     The result is exact whatever the bucket cut-offs are; the sketch only
-    balances the work.  Rows with a null value get a null rank.
+    balances the work.  Rows with a null value get a null rank.  With
+    ``group_size_col`` the number of non-null values of the group is added too.
     """
     key = -F.col(value_col) if descending else F.col(value_col)
     values = (df.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_key", key))
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy(*group_cols).agg(F.percentile_approx("_key", cuts, 1000).alias("_bounds"))
+    bounds = values.groupBy(*group_cols).agg(F.percentile_approx("_key", cuts, 1000).alias("_bounds"),
+                                             F.sum("_n").alias("_group_size"))
     bucketed = (values.join(bounds, group_cols)
                 .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_key"))))
                 .drop("_bounds"))
+    size_cols = [F.col("_group_size").alias(group_size_col)] if group_size_col else []
     before = Window.unboundedPreceding
     per_bucket = (bucketed.groupBy(*group_cols, "_bucket").agg(F.sum("_n").alias("_bn"))
                   .withColumn("_before_bucket", F.coalesce(F.sum("_bn").over(
@@ -71,17 +74,16 @@ def rank_within(df: DataFrame, group_cols: list[str], value_col: str, descending
     ranks = (bucketed.withColumn("_before_value", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
              .join(per_bucket, [*group_cols, "_bucket"])
              .select(*group_cols, value_col,
-                     (1 + F.col("_before_bucket") + F.col("_before_value")).cast("int").alias(out_col)))
+                     (1 + F.col("_before_bucket") + F.col("_before_value")).cast("int").alias(out_col),
+                     *size_cols))
     return df.join(ranks, [*group_cols, value_col], "left")
 
 
 def shop_turnover_percentile(turnover: DataFrame) -> DataFrame:
     """Each shop's percent rank within its company's turnover distribution."""
-    sizes = turnover.groupBy("company").agg(F.count(F.lit(1)).alias("_shops"))
-    ranked = rank_within(turnover, ["company"], "net_total", out_col="rank_asc")
+    ranked = rank_within(turnover, ["company"], "net_total", out_col="rank_asc", group_size_col="_shops")
     pct = F.when(F.col("_shops") > 1, (F.col("rank_asc") - 1) / (F.col("_shops") - 1)).otherwise(F.lit(0.0))
-    return (ranked.join(sizes, "company")
-            .select("company", "shop_id", "net_total", "rank_asc", pct.alias("pct_rank")))
+    return ranked.select("company", "shop_id", "net_total", "rank_asc", pct.alias("pct_rank"))
 
 
 def period_shop_ranking(daily: DataFrame, from_date: dt.date, to_date: dt.date, n: int = 10) -> DataFrame:
