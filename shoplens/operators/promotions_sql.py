@@ -95,3 +95,13 @@ SELECT coalesce(promo_type, 'BRAK') AS promo_type, coalesce(promo_name, 'BRAK')
        coalesce(strftime(sale_date, '%Y-%m-%d'), 'BRAK') AS sale_date
 FROM audit"""
 
+
+PROMOTION_COMPLIANCE_BY_SHOP_SQL = with_ctes(PRICED, SHOP_PROMOTIONS, PROMOTED_LINES) + """
+SELECT sp.company, sp.shop_id, sp.promo_name, sp.promo_ean, sp.valid_from, sp.valid_to, sp.shelf_price,
+       count(*) AS n_lines, count(*) FILTER (WHERE l.unit_gross <= sp.shelf_price) AS n_compliant,
+       min(l.unit_gross) AS min_unit_gross, max(l.unit_gross) AS max_unit_gross,
+       100.0 * count(*) FILTER (WHERE l.unit_gross <= sp.shelf_price) / count(*) AS compliance_pct
+FROM shop_promos sp JOIN promoted_lines l
+  ON l.company = sp.company AND l.shop_id = sp.shop_id AND l.ean_number = sp.promo_ean
+WHERE l.sale_date BETWEEN sp.valid_from AND sp.valid_to
+GROUP BY sp.company, sp.shop_id, sp.promo_name, sp.promo_ean, sp.valid_from, sp.valid_to, sp.shelf_price"""

@@ -25,6 +25,15 @@ def shop_turnover(daily: DataFrame) -> DataFrame:
     return daily.groupBy("company", "shop_id").agg(money_sum("net_total").alias("net_total"))
 
 
+def shop_turnover_from_lines(priced: DataFrame) -> DataFrame:
+    """The same totals as ``shop_turnover(daily_turnover(priced))`` in one
+    aggregation: cent sums are additive, so summing lines straight to shops
+    gives exactly the sum of their daily sums, without the shop-day shuffle."""
+    from shoplens.operators.sales import valid_lines
+    return (valid_lines(priced).where(F.col("company").isNotNull() & F.col("sale_date").isNotNull())
+            .groupBy("company", "shop_id").agg(money_sum("net_total").alias("net_total")))
+
+
 def ranked_list(turnover: DataFrame, side: str = TOP, n: int = 10) -> DataFrame:
     """The n shops with the highest (top) or lowest (bottom) net turnover per
     company, ties to the smaller shop id; ``is_extreme`` flags every shop whose

@@ -10,21 +10,22 @@ from shoplens.operators.rankings import rank_within
 from shoplens.operators.sales import anomalous_lines
 
 
-def shop_scorecard(turnover: DataFrame, daily: DataFrame, long: DataFrame, priced: DataFrame) -> DataFrame:
-    """Per (company, shop): net turnover, competition rank in the company,
-    days reported, anomalous lines and margin over its daily turnover."""
-    ranked = rank_within(turnover, ["company"], "net_total", descending=True, out_col="rank_in_company")
+def shop_scorecard(daily: DataFrame, long: DataFrame, priced: DataFrame) -> DataFrame:
+    """Per (company, shop) with daily turnover: net turnover, competition rank
+    in the company, days reported, anomalous lines and margin.  Turnover and
+    margin come from one aggregation of the shop's daily rows."""
+    per_shop = (daily.groupBy("company", "shop_id")
+                .agg(sum_cents("net_total").alias("_n"), sum_cents("gross_total").alias("_g"),
+                     sum_cents("cost_total").alias("_c"))
+                .select("company", "shop_id", from_cents("_n").alias("net_total"),
+                        margin_pct(F.col("_g").cast("double"), F.col("_c").cast("double")).alias("margin_pct")))
+    ranked = rank_within(per_shop, ["company"], "net_total", descending=True, out_col="rank_in_company")
     days = (long.where(F.col("reported") >= 1).groupBy("shop_id")
             .agg(F.count(F.lit(1)).alias("days_reported")))
     anomalies = (anomalous_lines(priced).groupBy("company", "shop_id")
                  .agg(F.count(F.lit(1)).alias("n_anomalies")))
-    margins = (daily.groupBy("company", "shop_id")
-               .agg(sum_cents("gross_total").alias("_g"), sum_cents("cost_total").alias("_c"))
-               .select("company", "shop_id",
-                       margin_pct(F.col("_g").cast("double"), F.col("_c").cast("double")).alias("margin_pct")))
     return (ranked.join(days, "shop_id", "left")
             .join(anomalies, ["company", "shop_id"], "left")
-            .join(margins, ["company", "shop_id"], "left")
             .select("company", "shop_id", "net_total", "rank_in_company",
                     F.coalesce("days_reported", F.lit(0).cast("long")).alias("days_reported"),
                     F.coalesce("n_anomalies", F.lit(0).cast("long")).alias("n_anomalies"),

@@ -46,4 +46,4 @@ class ReportInputs:
 
     @cached_property
     def turnover(self) -> DataFrame:
-        return rankings.shop_turnover(self.daily)
+        return rankings.shop_turnover_from_lines(self.priced)

@@ -163,7 +163,7 @@ def turnover_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
-    return scorecards.shop_scorecard(ri.turnover, ri.daily, ri.long, ri.priced)
+    return scorecards.shop_scorecard(ri.daily, ri.long, ri.priced)
 
 
 def company_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +223,10 @@ def promo_price_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_price_compliance(ri.priced, ri.tables.promotions)
 
 
+def promotion_compliance_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promotions.promotion_compliance_by_shop(promo_price_compliance(spark, data_dir))
+
+
 def promotion_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
     return promotions.promotion_effectiveness(ri.priced, ri.tables.promotions)
@@ -350,3 +354,10 @@ def missing_day_turnover_estimate(spark: SparkSession, data_dir: str) -> DataFra
     from shoplens.operators.estimates import missing_day_turnover_estimate as estimate
     ri = _inputs(spark, data_dir)
     return estimate(ri.long, ri.daily)
+
+
+def completed_monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shoplens.operators.estimates import completed_monthly_turnover as complete
+    from shoplens.operators.estimates import missing_day_turnover_estimate as estimate
+    ri = _inputs(spark, data_dir)
+    return complete(ri.daily, estimate(ri.long, ri.daily))

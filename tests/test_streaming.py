@@ -2,7 +2,6 @@
 batch reports, whatever the batch boundaries, and a failure or a restart
 neither loses nor repeats a delivery."""
 
-import datetime as dt
 import os
 
 import pytest
