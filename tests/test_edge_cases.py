@@ -110,3 +110,18 @@ def test_calendar_and_gaps(spark, edge_dir):
     assert [g for g in gaps if g[0] == 1] == [(1, D(2024, 1, 1), D(2024, 1, 1), 1),
                                               (1, D(2024, 1, 3), D(2024, 1, 19), 17),
                                               (1, D(2024, 1, 21), D(2024, 1, 31), 11)]
+
+
+def test_completeness_matrix_is_the_pivot_of_the_long_form(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.01")
+    long = q.completeness_long(spark, d).collect()
+    wide = q.completeness_matrix(spark, d)
+    days = sorted({r.sale_date for r in long})
+    assert wide.columns == ["company", "shop_id", *[day.isoformat() for day in days]]
+    want = {}
+    for r in long:
+        want.setdefault((r.company, r.shop_id), {})[r.sale_date.isoformat()] = r.reported
+    got = {(r.company, r.shop_id): {k: v for k, v in r.asDict().items() if k not in ("company", "shop_id")}
+           for r in wide.collect()}
+    assert got == want
