@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ean import ean_kind, ean_number, ean_padded
-from shoplens.functions.money import from_cents, money_sum, sum_cents
+from shoplens.functions.money import from_cents, money_sum
 from shoplens.operators.sales import valid_lines
 
 
@@ -57,9 +57,9 @@ def approx_distinct_products_per_shop(sales: DataFrame, lg_k: int = 12) -> DataF
 
 def approx_distinct_shops_per_product(priced: DataFrame, lg_k: int = 12) -> DataFrame:
     """Estimate of the shops selling each product on valid lines."""
-    return (with_ean_number(valid_lines(priced)).where(F.col("ean_number").isNotNull())
-            .groupBy("ean_number")
-            .agg(_distinct_estimate("shop_id", lg_k).alias("approx_shops")))
+    pairs = (with_ean_number(valid_lines(priced)).where(F.col("ean_number").isNotNull())
+             .select("ean_number", "shop_id").distinct())
+    return pairs.groupBy("ean_number").agg(_distinct_estimate("shop_id", lg_k).alias("approx_shops"))
 
 
 def approx_margin_quantiles_by_company(priced: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -88,15 +88,19 @@ def shop_price_deviation(priced: DataFrame, max_dev_pct: float = 10.0) -> DataFr
     """Shops whose average selling price of a product strays more than
     ``max_dev_pct`` from the company's median price for it.
 
-    The median keeps one counter per distinct price of a product (prices repeat
-    heavily), not one entry per line; shop averages are exact cent sums.
+    Lines are first reduced to counts per (company, product, shop, price);
+    prices repeat heavily, so the company median -- an exact percentile
+    weighted by those counts -- and the shop averages work on few rows even
+    for a product on a tenth of all lines.
     """
-    lines = (with_ean_number(valid_lines(priced))
-             .where(F.col("company").isNotNull() & F.col("ean_number").isNotNull()
-                    & (F.col("unit_gross") > 0)))
-    ref = lines.groupBy("company", "ean_number").agg(F.median("unit_gross").alias("ref_price"))
-    shops = (lines.groupBy("company", "ean_number", "shop_id")
-             .agg(sum_cents("unit_gross").alias("_c"), F.count(F.lit(1)).alias("_n"))
+    counts = (with_ean_number(valid_lines(priced))
+              .where(F.col("company").isNotNull() & F.col("ean_number").isNotNull() & (F.col("unit_gross") > 0))
+              .groupBy("company", "ean_number", "shop_id", "unit_gross").agg(F.count(F.lit(1)).alias("_n")))
+    ref = (counts.groupBy("company", "ean_number")
+           .agg(F.percentile("unit_gross", 0.5, F.col("_n")).alias("ref_price")))
+    shops = (counts.groupBy("company", "ean_number", "shop_id")
+             .agg(F.sum(F.rint(F.col("unit_gross") * 100).cast("long") * F.col("_n")).alias("_c"),
+                  F.sum("_n").alias("_n"))
              .withColumn("shop_avg_price", from_cents("_c") / F.col("_n")))
     dev = (F.col("shop_avg_price") - F.col("ref_price")) * 100 / F.col("ref_price")
     return (shops.join(ref, ["company", "ean_number"])
