@@ -20,6 +20,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.money import from_cents, sum_cents
@@ -155,3 +157,45 @@ def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return sales_delivery_upsert(kept.unionByName(incoming))
 
 
+
+
+UPSERT_PARTITION = "sale_day"
+_UPSERT_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField(UPSERT_PARTITION, T.StringType())])
+
+
+def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False,
+                          name: str | None = None) -> StreamingQuery:
+    """Keep the current sales table (latest delivery per shop and sale day)
+    up to date as deliveries arrive.
+
+    The table is partitioned by sale day.  Each micro-batch reads only the day
+    partitions its deliveries touch, merges (``merge_deliveries``), checkpoints
+    the result to cut it loose from the files it read, and overwrites just
+    those day partitions.  A late delivery rewrites only its own old days.
+    Replaying a batch after a failure merges the same deliveries again, which
+    replaces rather than repeats their lines.
+    """
+    day_text = F.coalesce(F.date_format("sale_date", "yyyy-MM-dd"), F.lit("none"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        incoming = batch.select(*SALES_SCHEMA.fieldNames()).withColumn(UPSERT_PARTITION, day_text).checkpoint()
+        days = [r[0] for r in incoming.select(UPSERT_PARTITION).distinct().collect()]
+        if not days:
+            return
+        try:  # the table does not exist before the first delivery
+            current = (spark.read.schema(_UPSERT_SCHEMA).parquet(table)
+                       .where(F.col(UPSERT_PARTITION).isin(*days)))
+        except AnalysisException:
+            current = incoming.limit(0)
+        merged = (merge_deliveries(current.drop(UPSERT_PARTITION), incoming.drop(UPSERT_PARTITION))
+                  .withColumn(UPSERT_PARTITION, day_text).checkpoint())
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(UPSERT_PARTITION).parquet(table))
+
+    return _start(stream, checkpoint, handle, available_now, name)
+
+
+def current_sales(spark: SparkSession, table: str) -> DataFrame:
+    """The current sales table written by ``start_delivery_upsert``."""
+    return spark.read.schema(SALES_SCHEMA).parquet(table).select(*SALES_SCHEMA.fieldNames())

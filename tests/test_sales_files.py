@@ -108,3 +108,19 @@ def test_delivered_files(spark, data_root):
     path = os.path.join(data_root, "sf0.01", "sales_file_lines.parquet")
     df = read_file_lines(spark, path)
     _check(spark, df, [tuple(r) for r in df.collect()])
+
+
+def test_ingest_job_writes_lines_and_quarantine(spark, scratch):
+    from shoplens.plans.ingest import ingest_sales_files
+
+    folder = write_tables(spark, os.path.join(scratch, "t"), file_lines=TRICKY)
+    lines = read_file_lines(spark, f"{folder}/sales_file_lines.parquet")
+    out = os.path.join(scratch, "ingest")
+    for _ in range(2):  # a rerun of the same run replaces its output
+        ingest_sales_files(lines, out, "2024-02-01")
+    accepted = spark.read.parquet(f"{out}/lines").collect()
+    assert len(accepted) == len(python_parse(TRICKY))
+    rejected = {(r.file_name, r.line_no, r.reason) for r in spark.read.parquet(f"{out}/rejected_lines").collect()}
+    assert ("a.csv", 9, "field_count") in rejected
+    files = {(r.file_name, r.reason) for r in spark.read.parquet(f"{out}/rejected_files").collect()}
+    assert files == {("b.csv", "bad_header"), ("c.csv", "bad_header")}

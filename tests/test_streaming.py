@@ -133,3 +133,26 @@ def test_file_ingest_stream(spark, data_root, scratch):
                                    f"{scratch}/ck", available_now=True).awaitTermination()
     got = sfiles.ingested_lines(spark, f"{scratch}/out")
     assert not diff(_rows(got), _rows(q.ingest_sales_files(spark, data_dir)))
+
+
+def test_delivery_upsert_stream(spark, arrival_days, scratch):
+    """Deliveries merged batch by batch (including a replayed batch) give the
+    same current table as merging everything at once."""
+    data_dir, days = arrival_days
+    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "current", "ckpt"))
+    registry_free_sales = Tables(spark, data_dir).sales
+    half = len(days) // 2
+    _land(spark, data_dir, landing, days[:half])
+    sd.start_delivery_upsert(sd.delivery_stream(spark, f"{landing}/*/", 4), table, ckpt,
+                             available_now=True).awaitTermination()
+    _land(spark, data_dir, landing, days[half:])
+    sd.start_delivery_upsert(sd.delivery_stream(spark, f"{landing}/*/", 3), table, ckpt,
+                             available_now=True).awaitTermination()
+    want = _rows(sales_delivery_upsert(registry_free_sales))
+    assert not diff(_rows(sd.current_sales(spark, table)), want)
+    # replaying deliveries that were already merged changes nothing
+    replay = os.path.join(scratch, "replay")
+    _land(spark, data_dir, replay, days[-2:])
+    sd.start_delivery_upsert(sd.delivery_stream(spark, f"{replay}/*/", 4), table, ckpt + "-replay",
+                             available_now=True).awaitTermination()
+    assert not diff(_rows(sd.current_sales(spark, table)), want)
