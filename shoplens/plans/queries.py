@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import (completeness, deliveries, products, promotions, rankings, registry,
+from shoplens.operators import (completeness, deliveries, estimates, products, promotions, rankings, registry,
                                 sales, scorecards)
 from shoplens.plans.context import ReportInputs
+from shoplens.plans.reports import run_monthly_reports
 from shoplens.schemas import REGISTRY_COLUMNS
+from shoplens.session import scratch_path
 from shoplens.sources import sales_files
 
 REPORT_MONTH = dt.date(2024, 1, 1)
@@ -336,9 +338,6 @@ def monthly_report_run(spark: SparkSession, data_dir: str, output_root: str | No
                        threshold: float = sales.ANOMALY_THRESHOLD, n: int = 10) -> DataFrame:
     """Write every monthly report dataset under ``output_root`` (by default a
     fresh folder under the session's checkpoint root) and list them."""
-    from shoplens.plans.reports import run_monthly_reports
-    from shoplens.session import scratch_path
-
     root = output_root or scratch_path(spark, "monthly-reports")
     return run_monthly_reports(_inputs(spark, data_dir).tables, root, threshold, n)
 
@@ -346,18 +345,14 @@ def monthly_report_run(spark: SparkSession, data_dir: str, output_root: str | No
 # --- models of normal sales -----------------------------------------------------
 
 def learned_line_anomalies(spark: SparkSession, data_dir: str, z: float = 6.0) -> DataFrame:
-    from shoplens.operators.estimates import learned_line_anomalies as flag
-    return flag(_inputs(spark, data_dir).priced, z)
+    return estimates.learned_line_anomalies(_inputs(spark, data_dir).priced, z)
 
 
 def missing_day_turnover_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.operators.estimates import missing_day_turnover_estimate as estimate
     ri = _inputs(spark, data_dir)
-    return estimate(ri.long, ri.daily)
+    return estimates.missing_day_turnover_estimate(ri.long, ri.daily)
 
 
 def completed_monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shoplens.operators.estimates import completed_monthly_turnover as complete
-    from shoplens.operators.estimates import missing_day_turnover_estimate as estimate
     ri = _inputs(spark, data_dir)
-    return complete(ri.daily, estimate(ri.long, ri.daily))
+    return estimates.completed_monthly_turnover(ri.daily, estimates.missing_day_turnover_estimate(ri.long, ri.daily))

@@ -12,19 +12,24 @@ instead of adding to it, so no delivery is ever counted twice.  Because daily
 sums are additive, the current table is the sum of the batch contributions per
 key; late deliveries simply add to the days they hold.  No state store is
 needed, whatever the number of shop-days.
+
+The current sales table (latest delivery per shop and day) is kept by
+``start_delivery_upsert``, which rewrites only the sale-day partitions a
+batch touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.money import from_cents, sum_cents
+from shoplens.operators.deliveries import DELIVERY, sales_delivery_upsert
 from shoplens.operators.sales import ANOMALY_THRESHOLD, anomalous_lines, price_lines, valid_lines
 from shoplens.schemas import DAILY_TURNOVER_COLUMNS, SALES_SCHEMA
 
@@ -150,8 +155,6 @@ def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     decided by (received_at, file_name) alone, merging deliveries one at a time
     in any order gives the same table as merging them all at once.
     """
-    from shoplens.operators.deliveries import DELIVERY, sales_delivery_upsert
-
     incoming_deliveries = incoming.select(*DELIVERY).distinct()
     kept = current.join(incoming_deliveries, DELIVERY, "left_anti").select(*incoming.columns)
     return sales_delivery_upsert(kept.unionByName(incoming))

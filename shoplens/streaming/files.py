@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.sales_files import parse_sales_files
+from shoplens.sources.sales_files import ACCEPTED_COLUMNS, parse_sales_files
 from shoplens.streaming.deliveries import write_batch
 
 
@@ -54,5 +54,4 @@ def start_sales_file_ingest(stream: DataFrame, out: str, checkpoint: str, availa
 
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
-    from shoplens.sources.sales_files import ACCEPTED_COLUMNS
     return spark.read.parquet(f"{out}/lines").select(*ACCEPTED_COLUMNS)
