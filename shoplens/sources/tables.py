@@ -15,24 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import schemas
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
+Paths = str | list[str]
+
+
+def _read(spark: SparkSession, path: Paths, schema) -> DataFrame:
+    """Read one or several Parquet paths (files, folders or globs) as one
+    table: several months or batches of sales are simply scanned together."""
+    paths = [path] if isinstance(path, str) else list(path)
+    df = spark.read.schema(schema).parquet(*paths)
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
+def read_registry(spark: SparkSession, path: Paths) -> DataFrame:
     return _read(spark, path, schemas.REGISTRY_SCHEMA)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(spark: SparkSession, path: Paths) -> DataFrame:
     return _read(spark, path, schemas.SALES_SCHEMA)
 
 
-def read_promotions(spark: SparkSession, path: str) -> DataFrame:
+def read_promotions(spark: SparkSession, path: Paths) -> DataFrame:
     return _read(spark, path, schemas.PROMOTIONS_SCHEMA)
 
 
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_file_lines(spark: SparkSession, path: Paths) -> DataFrame:
     return _read(spark, path, schemas.FILE_LINES_SCHEMA)
 
 

@@ -69,3 +69,12 @@ def test_csv_round_trip(spark, exports, tmp_path):
     top_csv = rankings.shop_turnover(sales.daily_turnover(sales.price_lines(csv.sales, csv.registry)))
     top_pq = rankings.shop_turnover(sales.daily_turnover(sales.price_lines(pq.sales, pq.registry)))
     assert not diff([tuple(r) for r in top_csv.collect()], [tuple(r) for r in top_pq.collect()])
+
+
+def test_several_sales_inputs_read_as_one(spark, data_root):
+    from shoplens.sources.tables import read_sales
+
+    one = os.path.join(data_root, "sf0.001", "shop_sales.parquet")
+    both = read_sales(spark, [one, os.path.join(data_root, "odd", "shop_sales.parquet")])
+    assert both.count() == read_sales(spark, one).count() + read_sales(
+        spark, os.path.join(data_root, "odd", "shop_sales.parquet")).count()
