@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.ean import ean_kind, ean_number, ean_padded
-from shoplens.functions.money import from_cents, money_sum
+from shoplens.functions.money import from_cents, sum_cents
 from shoplens.operators.sales import valid_lines
 
 
@@ -22,14 +22,21 @@ def with_ean_number(priced: DataFrame) -> DataFrame:
 
 def product_turnover_by_company(priced: DataFrame) -> DataFrame:
     """Valid sales per company and product (bar code as a number; unreadable
-    codes form one null group per company)."""
-    return (with_ean_number(valid_lines(priced)).where(F.col("company").isNotNull())
-            .groupBy("company", "ean_number")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 money_sum("quantity").alias("quantity"),
-                 money_sum("net_total").alias("net_total"),
-                 money_sum("gross_total").alias("gross_total"),
-                 F.count_distinct("shop_id").alias("n_shops")))
+    codes form one null group per company).
+
+    Two aggregation levels -- per (company, product, shop), then per (company,
+    product) -- give the distinct shop count as a plain row count, so no input
+    row is duplicated for the distinct count."""
+    per_shop = (with_ean_number(valid_lines(priced)).where(F.col("company").isNotNull())
+                .groupBy("company", "ean_number", "shop_id")
+                .agg(F.count(F.lit(1)).alias("_lines"), sum_cents("quantity").alias("_q"),
+                     sum_cents("net_total").alias("_n"), sum_cents("gross_total").alias("_g")))
+    return (per_shop.groupBy("company", "ean_number")
+            .agg(F.sum("_lines").alias("n_lines"),
+                 from_cents(F.sum("_q")).alias("quantity"),
+                 from_cents(F.sum("_n")).alias("net_total"),
+                 from_cents(F.sum("_g")).alias("gross_total"),
+                 F.count(F.lit(1)).alias("n_shops")))
 
 
 def top_products_per_company(product_turnover: DataFrame, n: int = 10) -> DataFrame:

@@ -113,12 +113,16 @@ def company_turnover_share(turnover: DataFrame) -> DataFrame:
 
 
 def network_daily_turnover(daily: DataFrame) -> DataFrame:
-    """Whole-network turnover per day with the number of shops reporting."""
-    return daily.groupBy("sale_date").agg(
-        F.count_distinct("shop_id").alias("n_shops"),
-        money_sum("cost_total").alias("cost_total"),
-        money_sum("gross_total").alias("gross_total"),
-        money_sum("net_total").alias("net_total"))
+    """Whole-network turnover per day with the number of shops reporting
+    (per day and shop first, so the shop count is a row count)."""
+    per_shop = daily.groupBy("sale_date", "shop_id").agg(
+        sum_cents("cost_total").alias("_c"), sum_cents("gross_total").alias("_g"),
+        sum_cents("net_total").alias("_n"))
+    return per_shop.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("n_shops"),
+        from_cents(F.sum("_c")).alias("cost_total"),
+        from_cents(F.sum("_g")).alias("gross_total"),
+        from_cents(F.sum("_n")).alias("net_total"))
 
 
 def monthly_shop_turnover(daily: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def turnover_by_format(daily: DataFrame, clean: DataFrame) -> DataFrame:
     formats = clean.select("shop_id", "company", "shop_format").distinct()
     sums = (per_shop.join(formats, ["shop_id", "company"])
             .groupBy("company", "shop_format")
-            .agg(F.count_distinct("shop_id").alias("n_shops"),
+            .agg(F.count(F.lit(1)).alias("n_shops"),
                  F.sum("_net").alias("_net"), F.sum("_gross").alias("_gross"), F.sum("_cost").alias("_cost")))
     return sums.select("company", "shop_format", "n_shops",
                        from_cents("_net").alias("net_total"), from_cents("_gross").alias("gross_total"),

@@ -35,10 +35,12 @@ def shop_scorecard(daily: DataFrame, long: DataFrame, priced: DataFrame) -> Data
 def company_kpi_summary(companies: DataFrame, active_counts: DataFrame, daily: DataFrame,
                         priced: DataFrame, long: DataFrame) -> DataFrame:
     """One headline row per company of the company list."""
-    turnover = daily.groupBy("company").agg(
-        F.count_distinct("shop_id").alias("n_reporting_shops"),
-        sum_cents("net_total").alias("_n"), sum_cents("gross_total").alias("_g"),
-        sum_cents("cost_total").alias("_c"))
+    turnover = (daily.groupBy("company", "shop_id")
+                .agg(sum_cents("net_total").alias("_n"), sum_cents("gross_total").alias("_g"),
+                     sum_cents("cost_total").alias("_c"))
+                .groupBy("company")
+                .agg(F.count(F.lit(1)).alias("n_reporting_shops"), F.sum("_n").alias("_n"),
+                     F.sum("_g").alias("_g"), F.sum("_c").alias("_c")))
     anomalies = anomalous_lines(priced).groupBy("company").agg(F.count(F.lit(1)).alias("n_anomalies"))
     cells = long.groupBy("company").agg(
         (100.0 * F.count_if(F.col("reported") >= 1) / F.count(F.lit(1))).alias("completeness_pct"))
