@@ -41,14 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set -- a local run or a test --
-    is a private folder created and registered.
+    checkpoint directory).  Only when neither is set and Spark runs in local
+    mode (a laptop or a test) is a private folder created and registered; on
+    a cluster a missing setting is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="shoplens-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

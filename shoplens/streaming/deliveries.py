@@ -32,6 +32,7 @@ from shoplens.functions.money import from_cents, sum_cents
 from shoplens.operators.deliveries import DELIVERY, sales_delivery_upsert
 from shoplens.operators.sales import ANOMALY_THRESHOLD, anomalous_lines, price_lines, valid_lines
 from shoplens.schemas import DAILY_TURNOVER_COLUMNS, SALES_SCHEMA
+from shoplens.session import checkpoint_root
 
 BATCH_COLUMN = "batch_id"
 ALERT_COLUMNS = ["company", "shop_id", "ean", "quantity", "unit_gross", "gross_total", "sale_date",
@@ -179,6 +180,7 @@ def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, availa
     replaces rather than repeats their lines.
     """
     day_text = F.coalesce(F.date_format("sale_date", "yyyy-MM-dd"), F.lit("none"))
+    checkpoint_root(stream.sparkSession)  # checkpoint() below needs the shared folder
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
