@@ -54,14 +54,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
-           available_now: bool, name: str | None) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def with_trigger(writer, available_now: bool, name: str | None, processing_time: str | None = None):
+    """Apply the run mode: everything available now and stop (batch-like
+    catch-up runs), a fixed interval such as ``"1 minute"``, or Spark's default
+    of starting the next micro-batch as soon as the previous one ends."""
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer
+
+
+def _start(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
+           available_now: bool, name: str | None, processing_time: str | None = None) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now, name, processing_time).start()
 
 
 def _daily_partials(priced: DataFrame) -> DataFrame:
@@ -75,11 +84,11 @@ def _daily_partials(priced: DataFrame) -> DataFrame:
 
 def start_daily_turnover(stream: DataFrame, registry: DataFrame, table: str, checkpoint: str,
                          threshold: float = ANOMALY_THRESHOLD, available_now: bool = False,
-                         name: str | None = None) -> StreamingQuery:
+                         name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep daily turnover per company, shop and day current in ``table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_daily_partials(price_lines(batch, registry, threshold)), table, batch_id)
-    return _start(stream, checkpoint, handle, available_now, name)
+    return _start(stream, checkpoint, handle, available_now, name, processing_time)
 
 
 def current_daily_turnover(spark: SparkSession, table: str) -> DataFrame:
@@ -104,7 +113,7 @@ def is_on_time(allowed_lateness_days: int) -> F.Column:
 def start_late_line_cutoff(stream: DataFrame, registry: DataFrame, table: str, late_table: str,
                            checkpoint: str, allowed_lateness_days: int = 7,
                            threshold: float = ANOMALY_THRESHOLD, available_now: bool = False,
-                           name: str | None = None) -> StreamingQuery:
+                           name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Daily turnover from on-time lines only; later lines go to ``late_table``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("_on_time", is_on_time(allowed_lateness_days))
@@ -115,36 +124,28 @@ def start_late_line_cutoff(stream: DataFrame, registry: DataFrame, table: str, l
             write_batch(flagged.where(~F.col("_on_time")).drop("_on_time"), late_table, batch_id)
         finally:
             flagged.unpersist()
-    return _start(stream, checkpoint, handle, available_now, name)
+    return _start(stream, checkpoint, handle, available_now, name, processing_time)
 
 
 def start_anomaly_alerts(stream: DataFrame, registry: DataFrame, alerts: str, checkpoint: str,
                          threshold: float = ANOMALY_THRESHOLD, available_now: bool = False,
-                         name: str | None = None) -> StreamingQuery:
+                         name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Emit each anomalous line once, with the delivery it came in.  The file
     sink commits each batch in its own log, so a restart emits nothing twice."""
     priced = price_lines(stream, registry, threshold, keep=("file_name", "received_at"))
     writer = (anomalous_lines(priced).select(*ALERT_COLUMNS)
               .writeStream.format("parquet").option("path", alerts)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, name, processing_time).start()
 
 
 def start_sales_load(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Append each delivery, unchanged, to the sales table.  Progress is the
     checkpoint: a restart resumes after the last committed delivery files."""
     writer = (stream.writeStream.format("parquet").option("path", table)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, name, processing_time).start()
 
 
 def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ _UPSERT_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField(UPSERT_PARTIT
 
 
 def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False,
-                          name: str | None = None) -> StreamingQuery:
+                          name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep the current sales table (latest delivery per shop and sale day)
     up to date as deliveries arrive.
 
@@ -198,7 +199,7 @@ def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, availa
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(UPSERT_PARTITION).parquet(table))
 
-    return _start(stream, checkpoint, handle, available_now, name)
+    return _start(stream, checkpoint, handle, available_now, name, processing_time)
 
 
 def current_sales(spark: SparkSession, table: str) -> DataFrame:

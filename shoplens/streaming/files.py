@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.sources.sales_files import ACCEPTED_COLUMNS, parse_sales_files
-from shoplens.streaming.deliveries import write_batch
+from shoplens.streaming.deliveries import with_trigger, write_batch
 
 
 def sales_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 500) -> DataFrame:
@@ -31,7 +31,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 
 def start_sales_file_ingest(stream: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                            name: str | None = None) -> StreamingQuery:
+                            name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Parse each landed file once; write accepted lines to ``<out>/lines``,
     rejected lines to ``<out>/rejected_lines`` and rejected files to
     ``<out>/rejected_files``."""
@@ -46,11 +46,7 @@ def start_sales_file_ingest(stream: DataFrame, out: str, checkpoint: str, availa
         finally:
             lines.unpersist()
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, name, processing_time).start()
 
 
 def ingested_lines(spark: SparkSession, out: str) -> DataFrame:
