@@ -55,7 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     containment.  Documents without a leak do not occur; rows repeated exactly occur
     once.  Null texts hold nothing, and items of fewer than five words are no evidence
     and are never found.  Items with equal id and text count once.  The benchmark's
-    shingles are broadcast only if at most ``broadcast_rows``.
+    shingles are broadcast only if at most ``broadcast_rows``.  Candidates are
+    checkpointed, so the documents are searched once.
     """
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
              .select(F.struct("item_id", F.xxhash64("words").alias("text_hash")).alias("item"),
@@ -65,7 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     hashes = rows.select("doc_id", "text_hash", F.explode(
         _shingles(F.col("words"), lambda w: F.xxhash64(F.array_join(w, " ")))).alias("hash"))
     candidates = (hashes.join(_small(item_sketches(items, containment), broadcast_rows), "hash")
-                  .select("doc_id", "text_hash", "item").distinct())
+                  .select("doc_id", "text_hash", "item").distinct().checkpoint())
     hit = candidates.select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
     held = (rows.join(hit, same, "left_semi").select("doc_id", "text_hash", F.explode(F.array_distinct(
