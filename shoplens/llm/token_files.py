@@ -14,6 +14,7 @@ tasks that succeeded, so repeated tasks leave unused files but no wrong result.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import uuid
@@ -32,19 +33,22 @@ from shoplens.llm.storage import open_file, write_file
 
 MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8s6Q")
-# white space to every tokenizer; other kinds stay inside a word and are left to the tokenizer
-_WORD = re.compile(r"[^ \t\n\v\f\r]+")
+# Words end at white space.  They are also cut where a letter or digit meets an ASCII sign
+# other than an apostrophe, which no tokenizer of words joins.
+_SIGN, _BLANK = r"!-&(-/:-@\[-`{-~", r" \t\n\v\f\r"
+_WORD = re.compile(rf"[^{_BLANK}{_SIGN}]*[^\W_](?=[{_SIGN}])|[^{_BLANK}]+")
 MANIFEST = "path string, task long, file long, documents long, tokens long"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+    """Encodes texts with a tokenizer that joins nothing across white space or between letters and signs.
 
     Each distinct word is encoded once and remembered, up to ``remember`` words; a
     full memory is emptied.  The ids are those of encoding the whole text.
     """
 
     def __init__(self, tokenizer_path: str, remember: int = 1_000_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
