@@ -28,11 +28,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def word_codes(word: str) -> tuple[int, list[int]]:
+def word_codes(word: str) -> tuple[int, np.ndarray]:
     """The table rows of a word and of its character n-grams (3 to 6, with word ends)."""
     marked = f"^{word}$"
     grams = {marked[i:i + n] for n in (3, 4, 5, 6) for i in range(max(1, len(marked) - n + 1))}
-    return zlib.crc32(word.encode()) % TABLE, [hash_ % TABLE for hash_ in map(zlib.crc32, map(str.encode, sorted(grams)))]
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, sorted(grams))), np.uint32, len(grams))
+    return zlib.crc32(word.encode()) % TABLE, (hashes % TABLE).astype(np.uint16)
 
 
 def window_starts(words: int) -> np.ndarray:
@@ -60,12 +61,18 @@ class ToxicityNetwork:
         return {"p": self.p, "final": self.final, "_words": {}, "_inputs": np.zeros((0, 2, 3 * HIDDEN), np.float32)}
 
     # words to inputs
-    def represent(self, codes: list[tuple[int, list[int]]]) -> np.ndarray:
+    def represent(self, codes: list[tuple[int, np.ndarray]]) -> np.ndarray:
         sizes = np.array([len(g) for _, g in codes])
-        grams = np.concatenate([g for _, g in codes]).astype(np.int64)
+        grams = np.concatenate([g for _, g in codes])
         means = np.add.reduceat(self.p["gram"][grams], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
         return np.concatenate([self.p["word"][[w for w, _ in codes]], means], axis=1).astype(np.float32)
 
+    def _gate_inputs(self, codes: list[tuple[int, np.ndarray]], at_once: int = 10_000) -> np.ndarray:
+        """What each word adds to the gates, in both directions."""
+        parts = [np.einsum("ni,dio->ndo", self.represent(codes[i:i + at_once]), self.p["inp"])
+                 for i in range(0, len(codes), at_once)]
+        return np.concatenate(parts) if parts else self._inputs[:0]
+
     # windows to scores; ``x`` are the gates' inputs (2, windows, WINDOW, 3 * HIDDEN), the second read backwards
     def _run(self, x: np.ndarray, there: np.ndarray, keep: bool = False):
         h = np.zeros((2, x.shape[1], HIDDEN), np.float32)
@@ -86,7 +93,7 @@ class ToxicityNetwork:
         pooled = np.einsum("bt,bth->bh", weight, both)
         return pooled @ self.p["out"] + self.p["shift"], (steps, both, weight, pooled)
 
-    def gradients(self, codes: list[tuple[int, list[int]]], windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict]:
+    def gradients(self, codes: list[tuple[int, np.ndarray]], windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict]:
         """Mean log loss of windows (rows of ``codes``, -1 for no word) and its gradients."""
         p, there = self.p, windows >= 0
         rows = self.represent(codes)
@@ -135,7 +142,7 @@ class ToxicityNetwork:
             known.clear()
             self._inputs, new = self._inputs[:0], list(dict.fromkeys(words))
         if new:
-            x = np.einsum("ni,dio->ndo", self.represent([word_codes(w) for w in new]), self.p["inp"])
+            x = self._gate_inputs([word_codes(w) for w in new])
             known.update(zip(new, range(len(known), len(known) + len(new))))
             if len(known) > len(self._inputs):
                 grown = np.zeros((max(2 * len(self._inputs), len(known), 4096), 2, 3 * HIDDEN), np.float32)
@@ -200,7 +207,7 @@ class ToxicityNetwork:
         return _sigmoid(np.array(out))
 
     # training
-    def fit(self, rows: list[tuple[str, int]], rounds: int = 5, steps: int = 70, batch: int = 128,
+    def fit(self, rows: list[tuple[str, int]], rounds: int = 5, steps: int = 80, batch: int = 128,
             rate: float = 0.01, seed: int = 5) -> "ToxicityNetwork":
         """Learn from whole texts with labels 0 and 1.
 
@@ -214,17 +221,15 @@ class ToxicityNetwork:
             self.final = np.array([0.0, 0.0, 0.0 if not labels.size else 6.0 * (2 * labels[0] - 1)])
             return self
         r, moments, t = np.random.default_rng(seed), {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}, 0
-        texts = [_WORD.findall(text.lower()) for text, _ in rows]
         number: dict[str, int] = {}
-        for words in texts:
-            for w in words:
-                number.setdefault(w, len(number))
-        codes = [word_codes(w) for w in number]
         windows = []
-        for words in texts:
-            ids = np.full(window_starts(len(words))[-1] + WINDOW, -1)
-            ids[:len(words)] = [number[w] for w in words]
+        for text, _ in rows:
+            words = [number.setdefault(w, len(number)) for w in _WORD.findall(text.lower())]
+            ids = np.full(window_starts(len(words))[-1] + WINDOW, -1, np.int32)
+            ids[:len(words)] = words
             windows.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STEP])
+        codes = [word_codes(w) for w in number]
+        del number
         sides = [np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)]
         worst = None
         for _ in range(rounds):
@@ -243,8 +248,8 @@ class ToxicityNetwork:
                     m += 0.1 * (g[k] - m)
                     v += 0.01 * (g[k] ** 2 - v)
                     value -= (rate * m / (1 - 0.9 ** t) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
-            self._inputs = np.einsum("ni,dio->ndo", self.represent(codes), self.p["inp"]) if codes else self._inputs
-            scores = [self._score(w) for w in windows]
+            self._inputs = self._gate_inputs(codes)
+            scores = [np.concatenate([self._score(w[i:i + 512]) for i in range(0, len(w), 512)]) for w in windows]
             worst = [int(s.argmax()) for s in scores]
         self._words, self._inputs = {}, self._inputs[:0]
         self._calibrate(np.array([self._evidence(s) for s in scores]), labels)
