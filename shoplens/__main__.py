@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("--to", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     if args.command == "monthly":
         listing = run_monthly_reports(Tables(spark, args.data), args.out, args.threshold, args.n)
         listing.show(truncate=False)

@@ -117,7 +117,8 @@ def network_size_by_year(clean: DataFrame, last_year: int = 2024) -> DataFrame:
                .groupBy("company", F.col("c.year").alias("year"))
                .agg(F.sum("c.d").alias("delta")))
     first_year = clean.select(F.min("joined_year")).scalar()
-    years = F.sequence(first_year, F.lit(last_year))
+    # a sequence would count down if every shop joined after last_year
+    years = F.when(first_year <= last_year, F.sequence(first_year, F.lit(last_year)))
     grid = company_list(clean).select("company", F.explode(years).alias("year"))
     w = Window.partitionBy("company").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
     return (grid.join(changes, ["company", "year"], "left")

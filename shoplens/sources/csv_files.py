@@ -11,8 +11,9 @@
   company, promoted bar code, shelf price, item status).
 
 Columns are taken by position, as the exports label them in Polish; dates use
-``date_format`` (``yyyy-MM-dd`` by default; ``MM`` is the month, ``mm`` would
-be minutes).
+``date_format`` (by default year, month and day with or without leading zeros;
+``M`` is the month, ``m`` would be minutes).  The missing markers of sales files
+(``NA``, ``null``, ...) mean "no value" here too.
 """
 
 from __future__ import annotations
@@ -23,15 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.sources.sales_files import parse_sales_files
+from shoplens.sources.sales_files import MISSING_MARKERS, parse_sales_files
 
-DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
+DEFAULT_DATE_FORMAT = "yyyy-M-d"
 
 
 def _typed(raw: DataFrame, schema, date_format: str) -> DataFrame:
     cols = []
     for src, field in zip(raw.columns, schema.fields):
         c = F.col(f"`{src}`")
+        c = F.when(~c.isin(*MISSING_MARKERS), c)
         if field.dataType.typeName() == "date":
             c = F.try_to_date(c, date_format)
         elif field.dataType.typeName() != "string":

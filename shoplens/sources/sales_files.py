@@ -50,7 +50,7 @@ class ParsedFiles:
 
 
 def _strip_cr(col: F.Column) -> F.Column:
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def _unquote(field: F.Column) -> F.Column:
@@ -83,7 +83,9 @@ def parse_sales_files(file_lines: DataFrame) -> ParsedFiles:
     values = F.transform(F.slice(F.col("_fields"), F.col("n_fields") - 7, 8),
                          lambda f: F.when(~f.isin(*MISSING_MARKERS), f))
     parsed = (data.withColumn("_fields", fields)
-              .withColumn("_count_ok", F.size("_fields") == F.col("n_fields"))
+              # an odd number of quotes leaves a field open, so its end is unknown
+              .withColumn("_count_ok", (F.size("_fields") == F.col("n_fields"))
+                          & (F.size(F.split("text", '"', -1)) % 2 == 1))
               .withColumn("_v", values))
     raw = {c: F.col("_v")[i] for i, c in enumerate(SALES_LINE_COLUMNS)}
     bad_number = F.lit(False)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.money import from_cents, sum_cents
-from shoplens.operators.deliveries import DELIVERY, sales_delivery_upsert
+from shoplens.operators.deliveries import sales_delivery_upsert
 from shoplens.operators.sales import ANOMALY_THRESHOLD, anomalous_lines, price_lines, valid_lines
 from shoplens.schemas import DAILY_TURNOVER_COLUMNS, SALES_SCHEMA
 from shoplens.session import checkpoint_root
@@ -152,16 +152,14 @@ def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new deliveries into the current sales table: for every shop and
     sale day, only the lines of the latest delivery remain.
 
-    Lines of a delivery already present are replaced, not added, so merging
-    the same delivery twice changes nothing; since the winner of a shop-day is
+    A delivery may arrive in several files: lines that the table does not hold
+    yet are added, and lines that it holds are not repeated, so merging the
+    same file twice changes nothing; since the winner of a shop-day is
     decided by (received_at, file_name) alone, merging deliveries one at a time
     in any order gives the same table as merging them all at once.
     """
-    incoming_deliveries = incoming.select(*DELIVERY).distinct()
-    kept = current.join(incoming_deliveries, DELIVERY, "left_anti").select(*incoming.columns)
-    return sales_delivery_upsert(kept.unionByName(incoming))
-
-
+    held = current.select(*incoming.columns)
+    return sales_delivery_upsert(held.unionByName(incoming.exceptAll(held)))
 
 
 UPSERT_PARTITION = "sale_day"
@@ -192,7 +190,9 @@ def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, availa
         try:  # the table does not exist before the first delivery
             current = (spark.read.schema(_UPSERT_SCHEMA).parquet(table)
                        .where(F.col(UPSERT_PARTITION).isin(*days)))
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             current = incoming.limit(0)
         merged = (merge_deliveries(current.drop(UPSERT_PARTITION), incoming.drop(UPSERT_PARTITION))
                   .withColumn(UPSERT_PARTITION, day_text).checkpoint())

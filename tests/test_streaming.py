@@ -114,6 +114,19 @@ def test_merge_deliveries_any_order(spark, arrival_days):
     assert not diff(_rows(again), want)
 
 
+def test_delivery_split_over_two_files_keeps_all_lines(spark, arrival_days):
+    """The parts of one delivery arrive apart; merging either part again changes nothing."""
+    sales = Tables(spark, arrival_days[0]).sales
+    name = sales.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()["file_name"]
+    whole = sales.where(F.col("file_name") == name).distinct().checkpoint()
+    cut = F.xxhash64(*SALES_COLUMNS) % 2 == 0
+    first, second = whole.where(cut), whole.where(~cut)
+    merged = sd.merge_deliveries(sd.merge_deliveries(first.limit(0), first), second).checkpoint()
+    assert first.count() and second.count()
+    assert not diff(_rows(merged), _rows(whole))
+    assert not diff(_rows(sd.merge_deliveries(merged, first)), _rows(whole))
+
+
 def test_file_ingest_stream(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     lines = Tables(spark, data_dir).file_lines.collect()
