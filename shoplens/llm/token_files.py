@@ -37,6 +37,7 @@ _HEAD = struct.Struct("<8s6Q")
 # other than an apostrophe, which no tokenizer of words joins.
 _SIGN, _BLANK = r"!-&(-/:-@\[-`{-~", r" \t\n\v\f\r"
 _WORD = re.compile(rf"[^{_BLANK}{_SIGN}]*[^\W_](?=[{_SIGN}])|[^{_BLANK}]+")
+MOST_READERS = 10_000
 MANIFEST = "path string, task long, file long, documents long, tokens long"
 
 
@@ -190,5 +191,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("task", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("path", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    return (files.repartition("path")
+    # a row stands for a whole file, so the number of tasks follows the files, not the manifest's bytes
+    return (files.repartition(max(1, min(manifest.count(), MOST_READERS)), "path")
             .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

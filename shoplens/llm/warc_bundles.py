@@ -29,6 +29,7 @@ from shoplens.llm.storage import open_file, write_file
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+MOST_READERS = 10_000
 INDEX = "page_id long, path string, frame long, offset long, length long"
 
 
@@ -167,7 +168,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     Returns page_id, payload_bytes, payload_digest, record_type and refers_to.  Stored
     payloads are measured and hashed again; those of revisits are described by their
-    header.  Frames, not archives, are dealt out, so each task opens what it needs.
+    header.  Each archive is read by one task, a frame at a time.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         archive, path = None, None
@@ -194,5 +195,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     frames = index.groupBy("path", "frame").agg(F.collect_list("offset").alias("offsets"),
                                                 F.collect_list("length").alias("lengths"))
-    return frames.sortWithinPartitions("path", "frame").mapInPandas(
+    # a row stands for a whole frame, so the number of tasks follows the archives, not the index's bytes
+    archives = index.select("path").distinct().count()
+    return frames.repartition(max(1, min(archives, MOST_READERS)), "path").sortWithinPartitions("path", "frame").mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
