@@ -1,11 +1,12 @@
-"""Command line: run the monthly job, one report, or the labelled export.
+"""Command line: load the CSV exports, run the monthly job or one report, or export it with labels.
 
+    python -m shoplens tables --registry shops.csv --sales /deliveries --promotions promotions.csv --out /tables
     python -m shoplens monthly --data /tables --out /reports/2024-01
     python -m shoplens query top_shops --data /tables --out /reports/top_shops [--format csv]
     python -m shoplens export --out /reports/2024-01 --to /exports/2024-01
 
 ``--data`` is a folder with the Parquet inputs (shop_registry, shop_sales,
-promotions, sales_file_lines).  On a cluster, pass the
+promotions, sales_file_lines); ``tables`` makes it from the CSV exports.  On a cluster, pass the
 cluster's master (or submit a small driver script that calls ``main``).
 """
 
@@ -16,8 +17,10 @@ import inspect
 import sys
 
 from shoplens.plans import queries
+from shoplens.plans.ingest import ingest_exports
 from shoplens.plans.reports import export_labelled_csv, run_monthly_reports
 from shoplens.session import build_session
+from shoplens.sources.csv_files import arrivals, read_export_lines, read_sales_file_lines
 from shoplens.sources.tables import Tables
 
 
@@ -35,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     monthly.add_argument("--out", required=True)
     monthly.add_argument("--threshold", type=float, default=10000.0)
     monthly.add_argument("--n", type=int, default=10)
+    tables = sub.add_parser("tables", help="read the CSV exports into the tables that reports start from")
+    for name in ("registry", "sales", "promotions", "out"):
+        tables.add_argument(f"--{name}", required=True)
     query = sub.add_parser("query", help="compute one report and write it")
     query.add_argument("name", choices=report_names())
     query.add_argument("--data", required=True)
@@ -49,6 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "monthly":
         listing = run_monthly_reports(Tables(spark, args.data), args.out, args.threshold, args.n)
         listing.show(truncate=False)
+    elif args.command == "tables":
+        sales_lines = read_sales_file_lines(spark, args.sales)
+        ingest_exports(read_export_lines(spark, args.registry), sales_lines, read_export_lines(spark, args.promotions),
+                       args.out, arrivals(sales_lines))
     elif args.command == "query":
         df = getattr(queries, args.name)(spark, args.data)
         writer = df.write.mode("overwrite").format(args.format)

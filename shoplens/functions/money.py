@@ -2,7 +2,7 @@
 
 Every amount in the reports is rounded to two places the way NumPy rounds:
 scale by 100, round half to even, scale back.  Sums of such amounts are taken
-as integer cents, so they are exact, and do not depend on how rows are split
+in whole cents, so they are exact, and do not depend on how rows are split
 into partitions or on the order in which partial sums are merged.
 """
 
@@ -18,10 +18,16 @@ def round2(col: Column | str) -> Column:
     return F.rint(c * 100) / 100 + F.lit(0.0)
 
 
+# Amounts below this many cents are summed as integers: nine billion of them fit.
+_INTEGER_CENTS = 1e9
+_WIDE = "decimal(38,0)"
+
+
 def cents(col: Column | str) -> Column:
-    """An amount already rounded to the cent, as a whole number of cents."""
+    """An amount already rounded to the cent, as a whole number of cents; null
+    when it has more than 38 digits or is not a finite number."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * 100).cast("long")
+    return F.rint(c * 100).try_cast(_WIDE)
 
 
 def from_cents(col: Column | str) -> Column:
@@ -30,8 +36,17 @@ def from_cents(col: Column | str) -> Column:
 
 
 def sum_cents(col: Column | str) -> Column:
-    """Aggregate: exact sum in cents of a rounded amount, nulls counting as 0."""
-    return F.coalesce(F.sum(cents(col)), F.lit(0).cast("long"))
+    """Aggregate: exact sum in cents of a rounded amount, nulls counting as 0.
+
+    Ordinary amounts are summed as integers.  The few of ten million or more go
+    to a decimal sum, so that one mistyped line cannot overflow the total.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scaled = F.rint(c * 100)
+    ordinary = F.abs(scaled) < _INTEGER_CENTS
+    zero = F.lit(0).cast(_WIDE)
+    return (F.coalesce(F.sum(F.when(ordinary, scaled.cast("long"))).cast(_WIDE), zero)
+            + F.coalesce(F.sum(F.when(~ordinary, cents(c))), zero))
 
 
 def money_sum(col: Column | str) -> Column:

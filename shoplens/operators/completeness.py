@@ -50,12 +50,14 @@ def completeness_long(daily: DataFrame) -> DataFrame:
                         _status(reported).alias("status"))
 
 
-def completeness_matrix(long: DataFrame) -> DataFrame:
+def completeness_matrix(daily: DataFrame) -> DataFrame:
     """The wide headquarters view: one row per shop, one column per observed day
     (``yyyy-MM-dd``) holding the reporting count.  Its width follows the data,
-    so the long form stays the primary result."""
-    return (long.withColumn("day", F.date_format("sale_date", "yyyy-MM-dd"))
-            .groupBy("company", "shop_id").pivot("day").agg(F.sum("reported"))
+    so the long form stays the primary result.  The column names come from a
+    first pass that reads no amounts."""
+    days = [str(r.sale_date) for r in daily.select("sale_date").distinct().orderBy("sale_date").collect()]
+    return (completeness_long(daily).withColumn("day", F.date_format("sale_date", "yyyy-MM-dd"))
+            .groupBy("company", "shop_id").pivot("day", days).agg(F.sum("reported"))
             .fillna(0))
 
 

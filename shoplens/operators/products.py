@@ -106,7 +106,7 @@ def shop_price_deviation(priced: DataFrame, max_dev_pct: float = 10.0) -> DataFr
     ref = (counts.groupBy("company", "ean_number")
            .agg(F.percentile("unit_gross", 0.5, F.col("_n")).alias("ref_price")))
     shops = (counts.groupBy("company", "ean_number", "shop_id")
-             .agg(F.sum(F.rint(F.col("unit_gross") * 100).cast("long") * F.col("_n")).alias("_c"),
+             .agg(sum_cents(F.col("unit_gross") * F.col("_n")).alias("_c"),
                   F.sum("_n").alias("_n"))
              .withColumn("shop_avg_price", from_cents("_c") / F.col("_n")))
     dev = (F.col("shop_avg_price") - F.col("ref_price")) * 100 / F.col("ref_price")
@@ -121,3 +121,25 @@ def ean_quality(sales: DataFrame) -> DataFrame:
     Classification runs once per distinct text, after the counting."""
     return (sales.groupBy("ean").agg(F.count(F.lit(1)).alias("n_lines"))
             .select("ean", "n_lines", ean_kind("ean").alias("kind"), ean_padded("ean").alias("padded")))
+
+
+def assortment_gaps(priced: DataFrame, clean: DataFrame, min_share_pct: float = 50.0) -> DataFrame:
+    """Products that at least ``min_share_pct`` percent of the shops of a company
+    and format sell, for each shop of the group that does not sell them.
+
+    The shops of a group meet only its widely sold products: at most
+    ``100 / min_share_pct`` candidates for each product a shop does sell.
+    """
+    sold = (with_ean_number(valid_lines(priced)).where(F.col("company").isNotNull() & F.col("ean_number").isNotNull())
+            .groupBy("company", "shop_id", "ean_number").agg(sum_cents("net_total").alias("_c")))
+    formats = clean.select("company", "shop_id", "shop_format").distinct()
+    members = sold.select("company", "shop_id").distinct().join(formats, ["company", "shop_id"])
+    group = ["company", "shop_format"]
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("n_shops"))
+    share = 100.0 * F.col("n_selling") / F.col("n_shops")
+    common = (sold.join(formats, ["company", "shop_id"]).groupBy(*group, "ean_number")
+              .agg(F.count(F.lit(1)).alias("n_selling"), F.sum("_c").alias("_c"))
+              .join(sizes, group).withColumn("share_pct", share).where(F.col("share_pct") >= min_share_pct))
+    return (members.join(common, group).join(sold, ["company", "shop_id", "ean_number"], "left_anti")
+            .select("company", "shop_format", "shop_id", "ean_number", "n_shops", "n_selling", "share_pct",
+                    (from_cents("_c") / F.col("n_selling")).alias("avg_net_total")))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.money import from_cents, margin_pct, money_sum, sum_cents
+from shoplens.functions.money import cents, from_cents, margin_pct, money_sum, sum_cents
 from shoplens.operators.sales import valid_lines
 
 TOP = "top"
@@ -141,7 +141,7 @@ def shop_month_to_date_turnover(daily: DataFrame) -> DataFrame:
     w = (Window.partitionBy("company", "shop_id", F.trunc("sale_date", "month"))
          .orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0))
     return daily.select("company", "shop_id", "sale_date", "net_total",
-                        from_cents(F.sum(F.rint(F.col("net_total") * 100).cast("long")).over(w))
+                        from_cents(F.sum(cents("net_total")).over(w))
                         .alias("mtd_net_total"))
 
 
@@ -178,3 +178,42 @@ def turnover_by_format(daily: DataFrame, clean: DataFrame) -> DataFrame:
                        from_cents("_net").alias("net_total"), from_cents("_gross").alias("gross_total"),
                        from_cents("_cost").alias("cost_total"),
                        margin_pct(F.col("_gross").cast("double"), F.col("_cost").cast("double")).alias("margin_pct"))
+
+
+def shop_format_turnover_per_sqm(turnover: DataFrame, clean: DataFrame) -> DataFrame:
+    """Net turnover per square metre of each company and shop format, and how it
+    compares with the whole network's figure for the format (100 = equal)."""
+    areas = (clean.where(F.col("sales_area") > 0)
+             .select("shop_id", "company", "shop_format", "sales_area").distinct())
+    groups = (areas.join(turnover, ["shop_id", "company"]).groupBy("company", "shop_format")
+              .agg(F.count_distinct("shop_id").alias("n_shops"), sum_cents("net_total").alias("_c"),
+                   F.sum("sales_area").alias("area_total")))
+    network = (groups.groupBy("shop_format")
+               .agg((from_cents(F.sum("_c")) / F.sum("area_total")).alias("format_net_per_sqm")))
+    own, usual = F.col("net_total") / F.col("area_total"), F.col("format_net_per_sqm")
+    return (groups.withColumn("net_total", from_cents("_c")).join(network, "shop_format")
+            .select("company", "shop_format", "n_shops", "net_total", "area_total", own.alias("net_per_sqm"),
+                    "format_net_per_sqm", F.when(usual != 0, 100 * own / usual).alias("index_pct")))
+
+
+def delivery_punctuality_by_shop(sales: DataFrame) -> DataFrame:
+    """Per shop: its deliveries, how many came by the day after their sale day, the
+    mean delay in days, and the shop's place in the network.
+
+    A delivery's sale day is the one most of its lines carry, the later on a tie;
+    missing dates and dates after the arrival do not count.
+    """
+    arrived = F.to_date("received_at")
+    per_day = sales.groupBy("shop_id", "file_name", "received_at", "sale_date").agg(F.count(F.lit(1)).alias("_lines"))
+    day = F.max(F.when(F.col("sale_date") <= arrived, F.struct("_lines", "sale_date")))
+    delay = F.datediff(arrived, F.col("_day.sale_date"))
+    shops = (per_day.groupBy("shop_id", "file_name", "received_at").agg(day.alias("_day"))
+             .withColumn("_delay", delay).groupBy("shop_id")
+             .agg(F.count(F.lit(1)).alias("n_deliveries"), F.count("_delay").alias("n_dated"),
+                  F.count_if(F.col("_delay") <= 1).alias("n_next_day"), F.avg("_delay").alias("mean_delay_days"))
+             .withColumn("next_day_pct", F.when(F.col("n_dated") > 0, 100.0 * F.col("n_next_day") / F.col("n_dated")))
+             .withColumn("_network", F.lit(1)))
+    by_share = rank_within(shops, ["_network"], "next_day_pct", descending=True, out_col="_by_share")
+    ranked = rank_within(by_share, ["next_day_pct"], "mean_delay_days", out_col="_by_delay")
+    return ranked.select("shop_id", "n_deliveries", "n_dated", "n_next_day", "next_day_pct", "mean_delay_days",
+                         (F.col("_by_share") + F.col("_by_delay") - 1).cast("long").alias("rank"))

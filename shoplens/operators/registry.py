@@ -161,3 +161,49 @@ def registry_duplicate_ids(registry: DataFrame) -> DataFrame:
                  F.count_distinct(row).alias("_variants"))
             .where(F.col("n_rows") > 1)
             .select("shop_id", "n_rows", "n_companies", (F.col("_variants") == 1).alias("identical")))
+
+
+def joining_cohort_retention(clean: DataFrame, last_year: int = 2023) -> DataFrame:
+    """How many shops that joined a company in one year still belonged to the
+    network at the end of that year and of every further year to ``last_year``.
+
+    Rows are first counted per leave year, so a cohort is a short list of counts
+    whatever its size.
+    """
+    per_leave_year = (clean.where(F.col("joined_year") <= last_year)
+                      .groupBy("company", "joined_year", "left_year").agg(F.count(F.lit(1)).alias("n")))
+    cohorts = (per_leave_year.groupBy("company", "joined_year")
+               .agg(F.sum("n").alias("n_joined"), F.collect_list(F.struct("left_year", "n")).alias("_left"))
+               .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(last_year) - F.col("joined_year")))))
+    gone = F.aggregate("_left", F.lit(0).cast("long"), lambda total, x: total + F.when(
+        x["left_year"] <= F.col("joined_year") + F.col("age"), x["n"]).otherwise(0))
+    return (cohorts.withColumn("n_remaining", F.col("n_joined") - gone)
+            .select("company", "joined_year", F.col("age").cast("int").alias("age"), "n_joined", "n_remaining",
+                    (100.0 * F.col("n_remaining") / F.col("n_joined")).alias("retention_pct")))
+
+
+def registry_change_history(snapshots: DataFrame) -> DataFrame:
+    """Successive registry snapshots merged into dated periods of each shop's
+    company and format.
+
+    A period is a run of consecutive snapshots that list the shop with the same
+    state; it ends at the first snapshot without it and is open at the last one.
+    Of several rows of a shop in one snapshot the smallest company, then format,
+    counts, nulls last.  Only the list of snapshot dates is shared between shops.
+    """
+    dates = snapshots.select(F.array_sort(F.collect_set("snapshot_on"))).scalar()
+    state = F.struct(F.col("company").isNull(), "company", F.col("shop_format").isNull(), "shop_format")
+    shop = Window.partitionBy("shop_id").orderBy("snapshot_on")
+    states = (snapshots.where(F.col("snapshot_on").isNotNull())
+              .groupBy("shop_id", "snapshot_on").agg(F.min(state).alias("_state"))
+              .withColumn("_position", F.array_position(dates, F.col("snapshot_on")))
+              .withColumn("_continues", (F.lag("_position").over(shop) == F.col("_position") - 1)
+                          & F.lag("_state").over(shop).eqNullSafe(F.col("_state")))
+              .withColumn("_run", F.count_if(~F.coalesce("_continues", F.lit(False))).over(shop)))
+    return (states.groupBy("shop_id", "_run")
+            .agg(F.first("_state").alias("_state"), F.min("snapshot_on").alias("valid_from"),
+                 F.max("_position").alias("_last"))
+            .select("shop_id", F.col("_state.company").alias("company"),
+                    F.col("_state.shop_format").alias("shop_format"), "valid_from",
+                    # array positions count from 1, get() from 0: this is the next snapshot
+                    F.get(dates, F.col("_last")).alias("valid_to")))

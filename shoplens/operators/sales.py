@@ -134,3 +134,51 @@ def vat_consistency_check(sales: DataFrame) -> DataFrame:
             .withColumn("expected_net", expected)
             .where(F.abs(F.col("unit_net") - F.col("expected_net")) > 0.01 + 1e-9)
             .select("shop_id", "ean", "sale_date", "vat_rate", "unit_gross", "unit_net", "expected_net"))
+
+
+RECONCILIATION_STEPS = ["delivered", "added_by_registry", "anomalous", "no_company", "no_date", "reported"]
+
+
+def turnover_reconciliation(sales: DataFrame, priced: DataFrame) -> DataFrame:
+    """Where every delivered line goes: lines and gross value per step, from what
+    was delivered to what the turnover reports show.  Shop ids listed twice in the
+    registry add lines; the last four steps share out the sum of the first two."""
+    fate = (F.when(F.col("status") == ANOMALOUS, F.lit("anomalous"))
+            .when(F.col("company").isNull(), F.lit("no_company"))
+            .when(F.col("sale_date").isNull(), F.lit("no_date")).otherwise(F.lit("reported")))
+    delivered = line_totals(sales).select(F.lit("delivered").alias("step"), "gross_total")
+    counts = (priced.select(fate.alias("step"), "gross_total").unionAll(delivered)
+              .groupBy("step").agg(F.count(F.lit(1)).alias("n"), sum_cents("gross_total").alias("c")))
+
+    def total(measure: str, step: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("step") == step, F.col(measure))), F.lit(0))
+
+    def added(measure: str) -> F.Column:
+        return sum((total(measure, step) for step in RECONCILIATION_STEPS[2:]), -total(measure, "delivered"))
+
+    rows = [F.struct(F.lit(step).alias("step"),
+                     (added("n") if step == "added_by_registry" else total("n", step)).cast("long").alias("n_lines"),
+                     from_cents(added("c") if step == "added_by_registry" else total("c", step)).alias("gross_total"))
+            for step in RECONCILIATION_STEPS]
+    return counts.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+
+
+def turnover_by_company_at_sale(sales: DataFrame, history: DataFrame,
+                                threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Turnover per shop and the company it belonged to on the day of sale.
+
+    ``history`` holds the shops' dated periods.  Sales before a shop's first period
+    go to its first company.  Lines are summed per shop and day before they meet the
+    shop's periods, which are at most as many as there were registry snapshots.
+    """
+    measures = ("cost_total", "gross_total", "net_total")
+    days = (valid_lines(line_totals(sales).withColumn("status", line_status(threshold)))
+            .where(F.col("sale_date").isNotNull()).groupBy("shop_id", "sale_date")
+            .agg(*[sum_cents(c).alias(c) for c in measures]))
+    periods = history.groupBy("shop_id").agg(
+        F.array_sort(F.collect_list(F.struct("valid_from", "company"))).alias("_periods"))
+    begun = F.filter("_periods", lambda p: p["valid_from"] <= F.col("sale_date"))
+    current = F.get("_periods", F.greatest(F.size(begun) - 1, F.lit(0)))
+    return (days.join(periods, "shop_id").withColumn("company", current["company"])
+            .where(F.col("company").isNotNull()).groupBy("company", "shop_id")
+            .agg(F.count(F.lit(1)).alias("n_days"), *[from_cents(F.sum(c)).alias(c) for c in measures]))

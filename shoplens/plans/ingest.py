@@ -1,4 +1,4 @@
-"""The batch ingest job for delivered sales CSV files.
+"""The batch ingest jobs for delivered sales files and for the CSV exports.
 
 Parses a set of delivered files (as numbered lines) and writes three tables
 under ``out_root``: ``lines`` (accepted, typed sales lines), ``rejected_lines``
@@ -6,6 +6,9 @@ under ``out_root``: ``lines`` (accepted, typed sales lines), ``rejected_lines``
 Each run writes under its own ``run_id`` folder with an overwrite of that
 folder only, so running the same run again replaces its output instead of
 appending it twice, and earlier runs stay untouched.
+
+``ingest_exports`` turns the exports of one month into the tables that every report
+reads; ``load_deliveries`` is the daily run over newly landed sales files.
 """
 
 from __future__ import annotations
@@ -13,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.deliveries import sales_delivery_upsert
+from shoplens.operators.sales import daily_turnover, price_lines
+from shoplens.schemas import FILE_LINES_SCHEMA, PROMOTION_COLUMNS, REGISTRY_COLUMNS, SALES_COLUMNS
+from shoplens.sources.exports import ParsedExport, parse_promotion_export, parse_registry_export
 from shoplens.sources.sales_files import ParsedFiles, parse_sales_files
 
 RUN_COLUMN = "run_id"
@@ -31,3 +38,62 @@ def ingest_sales_files(file_lines: DataFrame, out_root: str, run_id: str) -> Par
     for name, df in zip(OUTPUTS, (parsed.lines, parsed.rejected_lines, parsed.rejected_files)):
         _write_run(df, f"{out_root.rstrip('/')}/{name}", run_id)
     return parsed
+
+
+def _write_table(df: DataFrame, out_root: str, name: str) -> None:
+    df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}.parquet")
+
+
+def _write_export(parsed: ParsedExport, columns: list[str], out_root: str, table: str) -> None:
+    _write_table(parsed.lines.select(*columns), out_root, table)
+    _write_table(parsed.rejected_lines, out_root, f"{table}_rejected_lines")
+    _write_table(parsed.unreadable_values, out_root, f"{table}_unreadable_values")
+
+
+def ingest_registry_export(file_lines: DataFrame, out_root: str) -> ParsedExport:
+    """Write ``shop_registry``, its rejected lines and its unreadable values."""
+    parsed = parse_registry_export(file_lines)
+    _write_export(parsed, REGISTRY_COLUMNS, out_root, "shop_registry")
+    return parsed
+
+
+def ingest_promotion_export(file_lines: DataFrame, out_root: str) -> ParsedExport:
+    """Write ``promotions``, its rejected lines and its unreadable values."""
+    parsed = parse_promotion_export(file_lines)
+    _write_export(parsed, PROMOTION_COLUMNS, out_root, "promotions")
+    return parsed
+
+
+def ingest_exports(registry_lines: DataFrame, sales_lines: DataFrame, promotion_lines: DataFrame, out_root: str,
+                   arrivals: DataFrame | None = None) -> None:
+    """Write the tables of one reporting run from the text of its exports, with
+    everything that was set aside beside them.  ``arrivals`` gives ``received_at``
+    per file name; without it the time is null."""
+    ingest_registry_export(registry_lines, out_root)
+    ingest_promotion_export(promotion_lines, out_root)
+    parsed = parse_sales_files(sales_lines)
+    received = F.lit(None).cast("timestamp_ntz")
+    lines = (parsed.lines.withColumn("received_at", received) if arrivals is None
+             else parsed.lines.join(arrivals, "file_name", "left"))
+    _write_table(lines.select(*SALES_COLUMNS), out_root, "shop_sales")
+    _write_table(parsed.rejected_lines, out_root, "shop_sales_rejected_lines")
+    _write_table(parsed.rejected_files, out_root, "shop_sales_rejected_files")
+    _write_table(sales_lines.select(*FILE_LINES_SCHEMA.names), out_root, "sales_file_lines")
+
+
+def load_deliveries(file_lines: DataFrame, registry: DataFrame, out_root: str, run_id: str) -> DataFrame:
+    """Load one run of landed sales files and return daily turnover as written.
+
+    The accepted lines of all runs stay under ``lines``; the current sales table is
+    derived from them.  So repeating a run, or landing a file twice, changes nothing,
+    and a run that stopped is simply run again.  Files carry no arrival time: of the
+    files holding a shop's day, the one with the greatest name counts.
+    """
+    spark, root = file_lines.sparkSession, out_root.rstrip("/")
+    parsed = ingest_sales_files(file_lines, root, run_id)
+    landed = (spark.read.schema(parsed.lines.schema).parquet(f"{root}/lines")
+              .dropDuplicates(["file_name", "line_no"])
+              .withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
+    current = sales_delivery_upsert(landed.select(*SALES_COLUMNS))
+    _write_table(daily_turnover(price_lines(current, registry)), root, "daily_turnover")
+    return spark.read.parquet(f"{root}/daily_turnover.parquet")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import (completeness, deliveries, estimates, products, promotions, rankings, registry,
                                 sales, scorecards)
+from shoplens.plans import ingest
 from shoplens.plans.context import ReportInputs
-from shoplens.plans.reports import run_monthly_reports
+from shoplens.plans.reports import run_monthly_reports, write_report_csv_files
 from shoplens.schemas import REGISTRY_COLUMNS
 from shoplens.session import scratch_path
 from shoplens.sources import sales_files
@@ -165,13 +166,13 @@ def turnover_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
-    return scorecards.shop_scorecard(ri.daily, ri.long, ri.priced)
+    return scorecards.shop_scorecard(ri.priced)
 
 
 def company_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
     return scorecards.company_kpi_summary(registry.company_list(ri.clean), registry.active_per_company(ri.clean),
-                                          ri.daily, ri.priced, ri.long)
+                                          ri.priced, ri.daily)
 
 
 # --- completeness ---------------------------------------------------------
@@ -181,7 +182,7 @@ def completeness_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return completeness.completeness_matrix(_inputs(spark, data_dir).long)
+    return completeness.completeness_matrix(_inputs(spark, data_dir).daily)
 
 
 def calendar_completeness(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
@@ -348,11 +349,92 @@ def learned_line_anomalies(spark: SparkSession, data_dir: str, z: float = 6.0) -
     return estimates.learned_line_anomalies(_inputs(spark, data_dir).priced, z)
 
 
-def missing_day_turnover_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_day_turnover_estimate(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
     ri = _inputs(spark, data_dir)
-    return estimates.missing_day_turnover_estimate(ri.long, ri.daily)
+    return estimates.missing_day_turnover_estimate(ri.daily, ri.clean, month)
 
 
-def completed_monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_monthly_turnover(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
+    return estimates.completed_monthly_turnover(_inputs(spark, data_dir).daily,
+                                                missing_day_turnover_estimate(spark, data_dir, month))
+
+
+def shop_turnover_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = REPORT_MONTH,
+                           last_day: dt.date = dt.date(2024, 1, 24), horizon: int = 7) -> DataFrame:
+    return estimates.shop_turnover_forecast(_inputs(spark, data_dir).daily, first_day, last_day, horizon)
+
+
+# --- the network over time --------------------------------------------------------
+
+def joining_cohort_retention(spark: SparkSession, data_dir: str, last_year: int = 2023) -> DataFrame:
+    return registry.joining_cohort_retention(_inputs(spark, data_dir).clean, last_year)
+
+
+def registry_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.registry_change_history(_inputs(spark, data_dir).tables.registry_snapshots)
+
+
+def turnover_by_company_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.turnover_by_company_at_sale(_inputs(spark, data_dir).tables.sales,
+                                             registry_change_history(spark, data_dir))
+
+
+# --- comparisons between shops ------------------------------------------------------
+
+def shop_format_turnover_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
+    ri = _inputs(spark, data_dir)
+    return rankings.shop_format_turnover_per_sqm(ri.turnover, ri.clean)
+
+
+def delivery_punctuality_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.delivery_punctuality_by_shop(_inputs(spark, data_dir).tables.sales)
+
+
+def assortment_gaps(spark: SparkSession, data_dir: str, min_share_pct: float = 50.0) -> DataFrame:
+    ri = _inputs(spark, data_dir)
+    return products.assortment_gaps(ri.priced, ri.clean, min_share_pct)
+
+
+# --- closing a month ----------------------------------------------------------------
+
+def turnover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ri = _inputs(spark, data_dir)
-    return estimates.completed_monthly_turnover(ri.daily, estimates.missing_day_turnover_estimate(ri.long, ri.daily))
+    return sales.turnover_reconciliation(ri.tables.sales, ri.priced)
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, closed_at: dt.datetime = dt.datetime(2024, 2, 3),
+                            month: dt.date = REPORT_MONTH) -> DataFrame:
+    t = _inputs(spark, data_dir).tables
+    return deliveries.month_close_restatement(t.sales, t.registry, closed_at, month)
+
+
+# --- from and to CSV files ------------------------------------------------------------
+
+def ingest_registry_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _inputs(spark, data_dir).tables.registry_file_lines
+    return ingest.ingest_registry_export(lines, scratch_path(spark, "registry")).lines
+
+
+def ingest_promotion_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _inputs(spark, data_dir).tables.promotion_file_lines
+    return ingest.ingest_promotion_export(lines, scratch_path(spark, "promotions")).lines
+
+
+def daily_delivery_run(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                       run_id: str = "first") -> DataFrame:
+    t = _inputs(spark, data_dir).tables
+    return ingest.load_deliveries(t.file_lines, t.registry, output_root or scratch_path(spark, "deliveries"), run_id)
+
+
+def monthly_run_from_exports(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                             threshold: float = sales.ANOMALY_THRESHOLD, n: int = 10) -> DataFrame:
+    """Read the text of the three exports into tables under ``<output root>/inputs``
+    and write every monthly report dataset from them."""
+    t = _inputs(spark, data_dir).tables
+    root = output_root or scratch_path(spark, "monthly-reports")
+    ingest.ingest_exports(t.registry_file_lines, t.file_lines, t.promotion_file_lines, f"{root}/inputs")
+    return monthly_report_run(spark, f"{root}/inputs", root, threshold, n)
+
+
+def report_csv_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    return write_report_csv_files(_inputs(spark, data_dir), output_root or scratch_path(spark, "csv-reports"))

@@ -35,6 +35,9 @@ SALES_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 # The eight columns a delivered sales file carries (no delivery metadata).
 SALES_LINE_COLUMNS = SALES_COLUMNS[:8]
 
+# One row per shop and registry snapshot.
+SNAPSHOTS_SCHEMA = T.StructType([T.StructField("snapshot_on", T.DateType()), *REGISTRY_SCHEMA.fields])
+
 PROMOTIONS_SCHEMA = T.StructType([
     T.StructField("promo_type", T.StringType()),
     T.StructField("promo_name", T.StringType()),
@@ -61,14 +64,5 @@ PRICED_LINE_COLUMNS = [
 
 DAILY_TURNOVER_COLUMNS = ["company", "shop_id", "sale_date", "cost_total", "gross_total", "net_total"]
 
-# Header names used in delivered sales CSV files, mapped to our column names.
+# Header names of delivered sales CSV files, in the order of SALES_LINE_COLUMNS.
 SALES_FILE_HEADER = ["Shop_ID", "Kod", "Ilosc", "StawkaVAT", "shop_zn", "shop_sb", "shop_sn", "data"]
-SALES_FILE_COLUMN_MAP = dict(zip(SALES_FILE_HEADER, SALES_LINE_COLUMNS))
-
-# Header names of the registry CSV export, by column position (the export's own
-# names for the two date columns and the company and format; the others are
-# pass-through and taken by position).
-REGISTRY_CSV_NAMED = {"Shop_ID": "shop_id", "Nazwa_Spolki": "company", "Format_Sklepu": "shop_format",
-                      "data_wstapienia": "joined_on", "data_wystapienia": "left_on"}
-# Header names of the promotion CSV export that the audit relies on.
-PROMOTIONS_CSV_NAMED = {"Spolka": "company", "EAN produktu": "promo_ean"}

@@ -10,10 +10,8 @@
 * the promotions: one file, 8 columns (type, name, valid from, valid to,
   company, promoted bar code, shelf price, item status).
 
-Columns are taken by position, as the exports label them in Polish; dates use
-``date_format`` (by default year, month and day with or without leading zeros;
-``M`` is the month, ``m`` would be minutes).  The missing markers of sales files
-(``NA``, ``null``, ...) mean "no value" here too.
+Columns are taken by position, as the exports label them in Polish (see
+``shoplens.sources.exports`` for how values are read and reported).
 """
 
 from __future__ import annotations
@@ -24,48 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.sources.sales_files import MISSING_MARKERS, parse_sales_files
+from shoplens.sources.exports import parse_promotion_export, parse_registry_export
+from shoplens.sources.sales_files import parse_sales_files
 
-DEFAULT_DATE_FORMAT = "yyyy-M-d"
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of one exported file."""
+    return _numbered_lines(spark.read.text(path, wholetext=True)).drop("_modified")
 
-def _typed(raw: DataFrame, schema, date_format: str) -> DataFrame:
-    cols = []
-    for src, field in zip(raw.columns, schema.fields):
-        c = F.col(f"`{src}`")
-        c = F.when(~c.isin(*MISSING_MARKERS), c)
-        if field.dataType.typeName() == "date":
-            c = F.try_to_date(c, date_format)
-        elif field.dataType.typeName() != "string":
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
 
-
-def _read_csv(spark: SparkSession, path: str, n_columns: int) -> DataFrame:
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-           .option("nullValue", "").csv(path))
-    if len(raw.columns) != n_columns:
-        raise ValueError(f"{path}: expected {n_columns} columns, found {len(raw.columns)}: {raw.columns}")
-    return raw
-
-
-def read_registry_csv(spark: SparkSession, path: str, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
-    return _typed(_read_csv(spark, path, len(schemas.REGISTRY_COLUMNS)), schemas.REGISTRY_SCHEMA, date_format)
-
-
-def read_promotions_csv(spark: SparkSession, path: str, date_format: str = DEFAULT_DATE_FORMAT) -> DataFrame:
-    return _typed(_read_csv(spark, path, len(schemas.PROMOTION_COLUMNS)), schemas.PROMOTIONS_SCHEMA, date_format)
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    named = files.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.col("_metadata.file_modification_time").alias("_modified"), "value")
+    return (named.select("file_name", "_modified", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "_modified"))
 
 
 def read_sales_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.csv`` file of ``folder`` (not recursive) as numbered lines,
     with the file's modification time."""
-    files = (spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("_modified"), "value"))
-    return (files.select("file_name", "_modified", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "_modified"))
+    return _numbered_lines(spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True))
+
+
+def arrivals(lines: DataFrame) -> DataFrame:
+    """When each file arrived: its modification time."""
+    return lines.select("file_name", F.col("_modified").cast("timestamp_ntz").alias("received_at")).distinct()
 
 
 def read_sales_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,24 +54,22 @@ def read_sales_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     name and its modification time as ``received_at``; malformed lines and
     files are left out (see ``parse_sales_files`` for the reasons)."""
     lines = read_sales_file_lines(spark, folder)
-    received = lines.select("file_name", F.col("_modified").cast("timestamp_ntz").alias("received_at")).distinct()
     parsed = parse_sales_files(lines.drop("_modified")).lines
-    return parsed.join(received, "file_name").select(*schemas.SALES_COLUMNS)
+    return parsed.join(arrivals(lines), "file_name").select(*schemas.SALES_COLUMNS)
 
 
 class CsvTables:
     """The inputs of one run read from the CSV exports; usable wherever the
     Parquet ``Tables`` are (for example ``ReportInputs`` and the monthly run)."""
 
-    def __init__(self, spark: SparkSession, registry_csv: str, sales_folder: str, promotions_csv: str,
-                 date_format: str = DEFAULT_DATE_FORMAT):
+    def __init__(self, spark: SparkSession, registry_csv: str, sales_folder: str, promotions_csv: str):
         self.spark = spark
         self._paths = (registry_csv, sales_folder, promotions_csv)
-        self.date_format = date_format
 
     @cached_property
     def registry(self) -> DataFrame:
-        return read_registry_csv(self.spark, self._paths[0], self.date_format)
+        parsed = parse_registry_export(read_export_lines(self.spark, self._paths[0]))
+        return parsed.lines.select(*schemas.REGISTRY_COLUMNS)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -98,7 +77,8 @@ class CsvTables:
 
     @cached_property
     def promotions(self) -> DataFrame:
-        return read_promotions_csv(self.spark, self._paths[2], self.date_format)
+        parsed = parse_promotion_export(read_export_lines(self.spark, self._paths[2]))
+        return parsed.lines.select(*schemas.PROMOTION_COLUMNS)
 
     @cached_property
     def file_lines(self) -> DataFrame:

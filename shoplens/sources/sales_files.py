@@ -34,8 +34,8 @@ MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
 _SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _ONE_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _INDEXED_HEADER = "^" + _ONE_FIELD + "," + HEADER + "$"
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_PATTERN = r"^-?[0-9]+$"
+DECIMAL_PATTERN = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 NUMBER_COLUMNS = ["quantity", "vat_rate", "unit_cost", "unit_gross", "unit_net"]
@@ -58,6 +58,27 @@ def _unquote(field: F.Column) -> F.Column:
     return F.when(field.rlike(r'^".*"$') & (F.length(field) >= 2), inner).otherwise(field)
 
 
+def split_fields(text: F.Column) -> F.Column:
+    """The unquoted fields of one line."""
+    return F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+
+
+def quotes_closed(text: F.Column) -> F.Column:
+    """False for an odd number of quotes: a field stays open and its end is unknown."""
+    return F.size(F.split(text, '"', -1)) % 2 == 1
+
+
+def missing_to_null(field: F.Column) -> F.Column:
+    return F.when(~field.isin(*MISSING_MARKERS), field)
+
+
+def data_lines(file_lines: DataFrame) -> DataFrame:
+    """The lines below the header that are not blank, without a trailing carriage
+    return in ``text``."""
+    return (file_lines.where(F.col("line_no") > 1).withColumn("text", _strip_cr(F.col("line")))
+            .where(~F.col("text").rlike(r"^\s*$")))
+
+
 def file_verdicts(file_lines: DataFrame) -> DataFrame:
     """One row per file: whether it is accepted and how many fields its lines
     must have (8, or 9 with a leading row-number column)."""
@@ -74,24 +95,16 @@ def file_verdicts(file_lines: DataFrame) -> DataFrame:
 def parse_sales_files(file_lines: DataFrame) -> ParsedFiles:
     verdicts = file_verdicts(file_lines)
     accepted_files = verdicts.where(F.col("reason").isNull()).select("file_name", "n_fields")
-    text = _strip_cr(F.col("line"))
-    data = (file_lines.where(F.col("line_no") > 1)
-            .withColumn("text", text)
-            .where(~F.col("text").rlike(r"^\s*$"))
-            .join(accepted_files, "file_name"))
-    fields = F.transform(F.split(F.col("text"), _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
-    values = F.transform(F.slice(F.col("_fields"), F.col("n_fields") - 7, 8),
-                         lambda f: F.when(~f.isin(*MISSING_MARKERS), f))
-    parsed = (data.withColumn("_fields", fields)
-              # an odd number of quotes leaves a field open, so its end is unknown
-              .withColumn("_count_ok", (F.size("_fields") == F.col("n_fields"))
-                          & (F.size(F.split("text", '"', -1)) % 2 == 1))
+    values = F.transform(F.slice(F.col("_fields"), F.col("n_fields") - 7, 8), missing_to_null)
+    parsed = (data_lines(file_lines).join(accepted_files, "file_name")
+              .withColumn("_fields", split_fields(F.col("text")))
+              .withColumn("_count_ok", (F.size("_fields") == F.col("n_fields")) & quotes_closed(F.col("text")))
               .withColumn("_v", values))
     raw = {c: F.col("_v")[i] for i, c in enumerate(SALES_LINE_COLUMNS)}
     bad_number = F.lit(False)
     for c in NUMBER_COLUMNS:
-        bad_number = bad_number | (raw[c].isNotNull() & ~raw[c].rlike(_DECIMAL))
-    shop_id = F.when(raw["shop_id"].rlike(_INTEGER), raw["shop_id"].try_cast("long"))
+        bad_number = bad_number | (raw[c].isNotNull() & ~raw[c].rlike(DECIMAL_PATTERN))
+    shop_id = F.when(raw["shop_id"].rlike(INTEGER_PATTERN), raw["shop_id"].try_cast("long"))
     sale_date = F.when(raw["sale_date"].rlike(_ISO_DATE), F.try_to_date(raw["sale_date"], "yyyy-MM-dd"))
     reason = (F.when(~F.col("_count_ok"), F.lit("field_count"))
               .when(raw["shop_id"].isNull(), F.lit("shop_id_null"))

@@ -3,7 +3,9 @@
 Each reader applies the declared schema, so columns keep their types whatever
 the writer inferred, and Catalyst can prune columns and push filters into the
 Parquet scan.  ``Tables`` bundles the readers for one data folder that holds
-``shop_registry``, ``shop_sales``, ``promotions`` and ``sales_file_lines``.
+``shop_registry``, ``shop_sales``, ``promotions`` and ``sales_file_lines``, and
+where they are used ``registry_file_lines``, ``promotion_file_lines`` and
+``registry_snapshots``.
 """
 
 from __future__ import annotations
@@ -67,3 +69,15 @@ class Tables:
     @cached_property
     def file_lines(self) -> DataFrame:
         return read_file_lines(self.spark, self.path("sales_file_lines"))
+
+    @cached_property
+    def registry_file_lines(self) -> DataFrame:
+        return read_file_lines(self.spark, self.path("registry_file_lines"))
+
+    @cached_property
+    def promotion_file_lines(self) -> DataFrame:
+        return read_file_lines(self.spark, self.path("promotion_file_lines"))
+
+    @cached_property
+    def registry_snapshots(self) -> DataFrame:
+        return _read(self.spark, self.path("registry_snapshots"), schemas.SNAPSHOTS_SCHEMA)
