@@ -56,3 +56,19 @@ SELECT r.shop_id, r.left_on, count(*) AS n_lines, max(s.sale_date) AS last_date
 FROM (SELECT DISTINCT shop_id, left_on FROM shop_registry WHERE left_on IS NOT NULL) r
 JOIN shop_sales s ON s.shop_id = r.shop_id AND s.sale_date IS NOT NULL AND r.left_on < s.sale_date
 GROUP BY r.shop_id, r.left_on"""
+
+def _daily_of(lines: str, name: str) -> str:
+    return f"{name} AS (WITH {PRICED.replace('FROM shop_sales s', f'FROM {lines} s')}, {DAILY} SELECT * FROM daily)"
+
+
+_IN_TIME = "(SELECT * FROM shop_sales WHERE received_at <= TIMESTAMP '2024-02-03 00:00:00')"
+MONTH_CLOSE_RESTATEMENT_SQL = with_ctes(
+    _KEPT, _KEPT.replace("kept AS", "known AS").replace("shop_sales", _IN_TIME), _daily_of("known", "b"),
+    _daily_of("kept", "a")) + """
+SELECT company, shop_id, sale_date,
+       CASE WHEN b.net_total IS NULL THEN 'added' WHEN a.net_total IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.gross_total AS gross_before, a.gross_total AS gross_after, b.net_total AS net_before, a.net_total AS net_after
+FROM b FULL JOIN a USING (company, shop_id, sale_date)
+WHERE sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+  AND (a.net_total IS DISTINCT FROM b.net_total OR a.gross_total IS DISTINCT FROM b.gross_total
+       OR a.cost_total IS DISTINCT FROM b.cost_total)"""

@@ -1,6 +1,6 @@
 """DuckDB statements of the product reports (test oracles)."""
 
-from shoplens.operators.common_sql import PRICED, dsum, ean_number, with_ctes
+from shoplens.operators.common_sql import CLEAN, PRICED, dsum, ean_number, with_ctes
 
 _PRODUCTS = f"""products AS (
   SELECT company, ean_number, count(*) AS n_lines, {dsum('quantity')} AS quantity,
@@ -44,3 +44,20 @@ SELECT ean, count(*) AS n_lines,
        CASE WHEN ean IS NOT NULL THEN ean <> {_T}
               OR (length({_T}) = 14 AND starts_with({_T}, '0') AND regexp_full_match({_T}, '[0-9]+')) END AS padded
 FROM shop_sales GROUP BY ean"""
+
+ASSORTMENT_GAPS_SQL = with_ctes(CLEAN, PRICED, f"""sold AS (
+  SELECT company, shop_id, {ean_number('ean')} AS ean_number, {dsum('net_total')} AS net_total FROM priced
+  WHERE status = 'valid' AND company IS NOT NULL AND {ean_number('ean')} IS NOT NULL GROUP BY 1, 2, 3)""",
+    """members AS (
+  SELECT DISTINCT company, shop_format, shop_id FROM clean SEMI JOIN sold USING (company, shop_id))""") + f"""
+SELECT p.company, p.shop_format, m.shop_id, p.ean_number, p.n_shops, p.n_selling,
+       100.0 * p.n_selling / p.n_shops AS share_pct, p.net_total / p.n_selling AS avg_net_total
+FROM (SELECT company, shop_format, ean_number, count(*) AS n_selling, {dsum('net_total')} AS net_total,
+             any_value(n_shops) AS n_shops
+      FROM sold JOIN members USING (company, shop_id)
+      JOIN (SELECT company, shop_format, count(*) AS n_shops FROM members GROUP BY 1, 2) USING (company, shop_format)
+      GROUP BY company, shop_format, ean_number) p
+JOIN members m ON m.company = p.company AND m.shop_format = p.shop_format
+WHERE 100.0 * p.n_selling / p.n_shops >= 50
+  AND NOT EXISTS (SELECT 1 FROM sold s WHERE s.company = m.company AND s.shop_id = m.shop_id
+                  AND s.ean_number = p.ean_number)"""

@@ -105,3 +105,31 @@ SELECT c.company,
        (SELECT 100.0 * count(*) FILTER (WHERE reported >= 1) / nullif(count(*), 0) FROM long l
         WHERE l.company = c.company) AS completeness_pct
 FROM (SELECT DISTINCT company FROM clean) c"""
+
+SHOP_FORMAT_TURNOVER_PER_SQM_SQL = with_ctes(CLEAN, PRICED, DAILY, TURNOVER, """pairs AS (
+  SELECT v.*, t.net_total FROM (SELECT DISTINCT shop_id, company, shop_format, sales_area FROM clean
+                                WHERE sales_area > 0) v JOIN turnover t USING (shop_id, company))""",
+    f"formats AS (SELECT shop_format, {dsum('net_total')} / sum(sales_area) AS f FROM pairs GROUP BY shop_format)") + f"""
+SELECT company, shop_format, count(DISTINCT shop_id) AS n_shops, {dsum('net_total')} AS net_total,
+       sum(sales_area) AS area_total, {dsum('net_total')} / sum(sales_area) AS net_per_sqm,
+       any_value(f) AS format_net_per_sqm,
+       CASE WHEN any_value(f) <> 0 THEN 100 * {dsum('net_total')} / sum(sales_area) / any_value(f) END AS index_pct
+FROM pairs JOIN formats USING (shop_format) GROUP BY company, shop_format"""
+
+DELIVERY_PUNCTUALITY_BY_SHOP_SQL = """WITH counted AS (
+  SELECT shop_id, file_name, received_at, sale_date, count(*) AS n FROM shop_sales GROUP BY ALL),
+dated AS (
+  SELECT *, CAST(received_at AS DATE) - sale_date AS delay,
+         row_number() OVER (PARTITION BY shop_id, file_name, received_at ORDER BY n DESC, sale_date DESC) AS rn
+  FROM counted WHERE sale_date <= CAST(received_at AS DATE)),
+shops AS (
+  SELECT d.shop_id, count(*) AS n_deliveries, count(delay) AS n_dated, count(*) FILTER (delay <= 1) AS n_next_day,
+         avg(delay) AS mean_delay_days
+  FROM (SELECT DISTINCT shop_id, file_name, received_at FROM counted) d
+  LEFT JOIN (SELECT * FROM dated WHERE rn = 1) t
+    ON t.shop_id = d.shop_id AND t.file_name = d.file_name AND t.received_at = d.received_at
+  GROUP BY d.shop_id),
+scored AS (SELECT *, CASE WHEN n_dated > 0 THEN 100.0 * n_next_day / n_dated END AS pct FROM shops)
+SELECT shop_id, n_deliveries, n_dated, n_next_day, pct AS next_day_pct, mean_delay_days,
+       CASE WHEN n_dated > 0 THEN rank() OVER (ORDER BY pct DESC NULLS LAST, mean_delay_days) END AS rank
+FROM scored"""

@@ -72,3 +72,32 @@ REGISTRY_DUPLICATE_IDS_SQL = f"""
 SELECT shop_id, count(*) AS n_rows, count(DISTINCT company) AS n_companies,
        count(DISTINCT ({_COLS})) = 1 AS identical
 FROM shop_registry GROUP BY shop_id HAVING count(*) > 1"""
+
+JOINING_COHORT_RETENTION_SQL = with_ctes(CLEAN) + """
+SELECT company, joined_year, CAST(age AS INT) AS age, count(*) AS n_joined,
+       count(*) FILTER (left_on IS NULL OR left_on > make_date(joined_year + age, 12, 31)) AS n_remaining,
+       100.0 * count(*) FILTER (left_on IS NULL OR left_on > make_date(joined_year + age, 12, 31)) / count(*)
+         AS retention_pct
+FROM (SELECT *, unnest(range(0, 2023 - joined_year + 1)) AS age FROM clean WHERE joined_year <= 2023)
+GROUP BY company, joined_year, age"""
+
+# A state per shop and snapshot; a period starts where the snapshot before shows another state or none.
+REGISTRY_HISTORY = """dates AS (
+  SELECT snapshot_on, row_number() OVER (ORDER BY snapshot_on) AS i FROM (SELECT DISTINCT snapshot_on FROM registry_snapshots)),
+states AS (
+  SELECT shop_id, i, snapshot_on, company, shop_format FROM (
+    SELECT s.*, d.i, row_number() OVER (PARTITION BY shop_id, snapshot_on
+                                        ORDER BY company NULLS LAST, shop_format NULLS LAST) AS rn
+    FROM registry_snapshots s JOIN dates d USING (snapshot_on)) WHERE rn = 1),
+starts AS (
+  SELECT s.* FROM states s LEFT JOIN states b ON b.shop_id = s.shop_id AND b.i = s.i - 1
+  WHERE b.shop_id IS NULL OR b.company IS DISTINCT FROM s.company OR b.shop_format IS DISTINCT FROM s.shop_format),
+history AS (
+  SELECT a.shop_id, a.company, a.shop_format, a.snapshot_on AS valid_from,
+         (SELECT min(d.snapshot_on) FROM dates d WHERE d.i > a.i AND NOT EXISTS (
+            SELECT 1 FROM states x WHERE x.shop_id = a.shop_id AND x.i = d.i
+              AND x.company IS NOT DISTINCT FROM a.company AND x.shop_format IS NOT DISTINCT FROM a.shop_format))
+           AS valid_to
+  FROM starts a)"""
+
+REGISTRY_CHANGE_HISTORY_SQL = with_ctes(REGISTRY_HISTORY) + "SELECT * FROM history"

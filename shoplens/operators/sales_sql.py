@@ -1,6 +1,7 @@
 """DuckDB statements of the sales-line reports (test oracles)."""
 
 from shoplens.operators.common_sql import DAILY, PRICED, dsum, r2, with_ctes
+from shoplens.operators.registry_sql import REGISTRY_HISTORY
 
 FRANCHISEE_SALES_REPORTS_SQL = with_ctes(PRICED) + "SELECT * FROM priced"
 
@@ -32,3 +33,27 @@ SELECT shop_id, ean, sale_date, vat_rate, unit_gross, unit_net, expected_net
 FROM (SELECT *, {r2('unit_gross * 100 / (100 + vat_rate)')} AS expected_net FROM shop_sales
       WHERE unit_gross IS NOT NULL AND unit_net IS NOT NULL AND vat_rate IS NOT NULL AND vat_rate > -100)
 WHERE abs(unit_net - expected_net) > 0.01 + 1e-9"""
+
+_FATE = """CASE WHEN status = 'anomalous' THEN 'anomalous' WHEN company IS NULL THEN 'no_company'
+  WHEN sale_date IS NULL THEN 'no_date' ELSE 'reported' END"""
+_LINES = f"SELECT count(*) AS n, {dsum('gross_total')} AS g FROM"
+_DELIVERED = f"(SELECT {r2('quantity * unit_gross')} AS gross_total FROM shop_sales)"
+TURNOVER_RECONCILIATION_SQL = with_ctes(PRICED, f"d AS ({_LINES} {_DELIVERED})", f"a AS ({_LINES} priced)") + f"""
+SELECT 'delivered' AS step, n AS n_lines, g AS gross_total FROM d
+UNION ALL SELECT 'added_by_registry', a.n - d.n, round(a.g - d.g, 2) FROM a, d
+UNION ALL SELECT step, count(p.fate), {dsum('p.gross_total')}
+FROM (VALUES ('anomalous'), ('no_company'), ('no_date'), ('reported')) s(step)
+LEFT JOIN (SELECT *, {_FATE} AS fate FROM priced) p ON p.fate = s.step GROUP BY step"""
+
+TURNOVER_BY_COMPANY_AT_SALE_SQL = with_ctes(REGISTRY_HISTORY, f"""lines AS (
+  SELECT shop_id, sale_date, {r2('quantity * unit_cost')} AS cost_total, {r2('quantity * unit_gross')} AS gross_total,
+         {r2('quantity * unit_net')} AS net_total
+  FROM shop_sales WHERE sale_date IS NOT NULL)""") + f"""
+SELECT company, shop_id, count(DISTINCT sale_date) AS n_days, {dsum('cost_total')} AS cost_total,
+       {dsum('gross_total')} AS gross_total, {dsum('net_total')} AS net_total
+FROM (SELECT l.*, coalesce(
+        (SELECT max(struct_pack(f := valid_from, c := company)) FROM history h
+         WHERE h.shop_id = l.shop_id AND h.valid_from <= l.sale_date),
+        (SELECT min(struct_pack(f := valid_from, c := company)) FROM history h WHERE h.shop_id = l.shop_id)).c AS company
+      FROM lines l WHERE gross_total < 10000 OR gross_total IS NULL)
+WHERE company IS NOT NULL GROUP BY company, shop_id"""

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["shop_registry", "shop_sales", "promotions", "sales_file_lines"]
+TABLES = ["shop_registry", "shop_sales", "promotions", "sales_file_lines",
+          "registry_snapshots"]
 
 
 def data_root() -> str:
