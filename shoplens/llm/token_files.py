@@ -34,9 +34,12 @@ from shoplens.llm.storage import open_file, write_file
 MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8s6Q")
 # Words end at white space.  They are also cut where a letter or digit meets an ASCII sign
-# other than an apostrophe, which no tokenizer of words joins.
+# other than an apostrophe, which no tokenizer of words joins.  Letters that end in a combining
+# mark once composed (NFC) and in lower case stay with the sign, as tokenizers join it to the mark.
 _SIGN, _BLANK = r"!-&(-/:-@\[-`{-~", r" \t\n\v\f\r"
-_WORD = re.compile(rf"[^{_BLANK}{_SIGN}]*[^\W_](?=[{_SIGN}])|[^{_BLANK}]+")
+_MARKED = (r"\u0130\u0958-\u095f\u09dc\u09dd\u09df\u0a33\u0a36\u0a59-\u0a5b\u0a5e\u0b5c\u0b5d"
+           r"\u0f43\u0f4d\u0f52\u0f57\u0f5c\u0f69\ufb1d\ufb1f\ufb2a-\ufb4e")
+_WORD = re.compile(rf"[^{_BLANK}{_SIGN}]*[^\W_](?=[{_SIGN}])(?<![{_MARKED}])|[^{_BLANK}]+")
 MOST_READERS = 10_000
 MANIFEST = "path string, task long, file long, documents long, tokens long"
 

@@ -1,6 +1,7 @@
 """Token files and page archives: what is written comes back."""
 
 import hashlib
+import sys
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoplens.llm.elias_fano import EliasFano
-from shoplens.llm.token_files import TokenFile, read_token_files, write_token_files
+from shoplens.llm.token_files import TokenFile, WordEncoder, read_token_files, write_token_files
 from shoplens.llm.warc_bundles import SeekableArchive, mark_revisits, parse_record, read_archives, write_archives
 
 
@@ -48,6 +49,16 @@ def test_token_files_hold_the_library_ids_in_order(documents, scratch, tokenizer
     assert read_token_files(write_token_files(documents.limit(0), scratch, path, 1).checkpoint()).count() == 0
 
 
+def test_every_letter_and_digit_before_a_sign_gets_the_library_ids(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/word_bpe_49k.json"
+    library, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    texts = ["VALİLİĞİ, 2024", "হয়, x", "पढ़, x"] + [f"a{c}, b" for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum()]
+    want = library.encode_batch_fast(texts, add_special_tokens=False)
+    assert not [t for t, w in zip(texts, want) if encoder.encode(t) != np.array(w.ids, encoder.dtype).tobytes()]
+
+
 def test_archives_store_equal_pages_once(spark, scratch):
     long, short = "<p>é</p>" * 30, "<p>short</p>"
     pages = spark.createDataFrame([(5, "http://a.example/", long, "d"), (3, None, long, "d"), (9, "u", long, "d"),
