@@ -13,26 +13,25 @@ sums are additive, the current table is the sum of the batch contributions per
 key; late deliveries simply add to the days they hold.  No state store is
 needed, whatever the number of shop-days.
 
-The current sales table (latest delivery per shop and day) is kept by
-``start_delivery_upsert``, which rewrites only the sale-day partitions a
-batch touches.
+The current sales table (latest delivery per shop and day) is kept the same way:
+``start_delivery_upsert`` stores each batch's lines with the file they landed in,
+and ``current_sales`` chooses the winning deliveries when it is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.money import from_cents, sum_cents
-from shoplens.operators.deliveries import sales_delivery_upsert
+from shoplens.operators.deliveries import DELIVERY, sales_delivery_upsert
 from shoplens.operators.sales import ANOMALY_THRESHOLD, anomalous_lines, price_lines, valid_lines
-from shoplens.schemas import DAILY_TURNOVER_COLUMNS, SALES_SCHEMA
-from shoplens.session import checkpoint_root
+from shoplens.schemas import DAILY_TURNOVER_COLUMNS, SALES_COLUMNS, SALES_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 ALERT_COLUMNS = ["company", "shop_id", "ean", "quantity", "unit_gross", "gross_total", "sale_date",
@@ -152,56 +151,70 @@ def merge_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new deliveries into the current sales table: for every shop and
     sale day, only the lines of the latest delivery remain.
 
-    A delivery may arrive in several files: lines that the table does not hold
-    yet are added, and lines that it holds are not repeated, so merging the
-    same file twice changes nothing; since the winner of a shop-day is
-    decided by (received_at, file_name) alone, merging deliveries one at a time
-    in any order gives the same table as merging them all at once.
+    Merging the same delivery twice changes nothing, and since the winner of a
+    shop-day is decided by (received_at, file_name) alone, merging deliveries one
+    at a time in any order gives the same table as merging them all at once.
+
+    The lines do not tell which file they came in, so a line equal to one that the
+    table holds counts as merged before.  Pass all files of a delivery together, or
+    use ``start_delivery_upsert``, which knows the files, where they arrive apart.
     """
     held = current.select(*incoming.columns)
     return sales_delivery_upsert(held.unionByName(incoming.exceptAll(held)))
 
 
-UPSERT_PARTITION = "sale_day"
-_UPSERT_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField(UPSERT_PARTITION, T.StringType())])
+RUN_COLUMN, FILE_COLUMN, CONTENT_COLUMN = "run", "landed_file", "content"
+_LANDED_SCHEMA = T.StructType([
+    *SALES_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in (FILE_COLUMN, CONTENT_COLUMN, RUN_COLUMN)],
+    T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def _with_content(lines: DataFrame) -> DataFrame:
+    """Add a digest of all the lines that the line's delivery has in the same landed file."""
+    missing = F.array(*[F.col(c).isNull() for c in SALES_COLUMNS])  # hashes pass over nulls
+    sums = [F.sum(F.xxhash64(F.lit(seed), missing, *SALES_COLUMNS).cast("decimal(20,0)")).cast("string")
+            for seed in (0, 1)]
+    key = [FILE_COLUMN, *DELIVERY]
+    contents = (lines.groupBy(*[F.col(c).alias(f"_{c}") for c in key])
+                .agg(F.concat_ws("/", F.count(F.lit(1)).cast("string"), *sums).alias(CONTENT_COLUMN)))
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return lines.join(contents, same).drop(*[f"_{c}" for c in key])
 
 
 def start_delivery_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                           name: str | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Keep the current sales table (latest delivery per shop and sale day)
-    up to date as deliveries arrive.
-
-    The table is partitioned by sale day.  Each micro-batch reads only the day
-    partitions its deliveries touch, merges (``merge_deliveries``), checkpoints
-    the result to cut it loose from the files it read, and overwrites just
-    those day partitions.  A late delivery rewrites only its own old days.
-    Replaying a batch after a failure merges the same deliveries again, which
-    replaces rather than repeats their lines.
+    up to date as deliveries arrive; read it with ``current_sales``.
+
+    ``stream`` reads files (``delivery_stream``).  Each micro-batch adds its lines
+    under ``run=<query id>/batch_id=<n>`` and touches nothing written before.  The
+    query id belongs to the checkpoint, so a batch replayed after a failure replaces
+    its own lines, and a job with another checkpoint never replaces them.
     """
-    day_text = F.coalesce(F.date_format("sale_date", "yyyy-MM-dd"), F.lit("none"))
-    checkpoint_root(stream.sparkSession)  # checkpoint() below needs the shared folder
+    started: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.select(*SALES_SCHEMA.fieldNames()).withColumn(UPSERT_PARTITION, day_text).checkpoint()
-        days = [r[0] for r in incoming.select(UPSERT_PARTITION).distinct().collect()]
-        if not days:
-            return
-        try:  # the table does not exist before the first delivery
-            current = (spark.read.schema(_UPSERT_SCHEMA).parquet(table)
-                       .where(F.col(UPSERT_PARTITION).isin(*days)))
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise
-            current = incoming.limit(0)
-        merged = (merge_deliveries(current.drop(UPSERT_PARTITION), incoming.drop(UPSERT_PARTITION))
-                  .withColumn(UPSERT_PARTITION, day_text).checkpoint())
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(UPSERT_PARTITION).parquet(table))
+        write_batch(_with_content(batch), f"{table}/{RUN_COLUMN}={started.result()}", batch_id)
 
-    return _start(stream, checkpoint, handle, available_now, name, processing_time)
+    landed = stream.select(*SALES_COLUMNS, F.col("_metadata.file_path").alias(FILE_COLUMN))
+    query = _start(landed, checkpoint, handle, available_now, name, processing_time)
+    started.set_result(query.id)
+    return query
 
 
 def current_sales(spark: SparkSession, table: str) -> DataFrame:
-    """The current sales table written by ``start_delivery_upsert``."""
-    return spark.read.schema(SALES_SCHEMA).parquet(table).select(*SALES_SCHEMA.fieldNames())
+    """The current sales table written by ``start_delivery_upsert``.
+
+    A delivery may lie in several files, and equal lines in different files are
+    different sales.  One checkpoint takes every file once, so all its files count.
+    Files with the same lines of a delivery under several checkpoints are the same
+    files landed or read again: those of the checkpoint that has most of them count.
+    """
+    lines = spark.read.schema(_LANDED_SCHEMA).parquet(table)
+    files = F.struct("files", RUN_COLUMN)
+    repeated = (lines.groupBy(CONTENT_COLUMN, RUN_COLUMN).agg(F.count_distinct(FILE_COLUMN).alias("files"))
+                .withColumn("_repeated", files != F.max(files).over(Window.partitionBy(CONTENT_COLUMN)))
+                .where("_repeated").select(CONTENT_COLUMN, RUN_COLUMN))
+    return sales_delivery_upsert(lines.join(repeated, [CONTENT_COLUMN, RUN_COLUMN], "left_anti"))

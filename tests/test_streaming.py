@@ -169,3 +169,19 @@ def test_delivery_upsert_stream(spark, arrival_days, scratch):
     sd.start_delivery_upsert(sd.delivery_stream(spark, f"{replay}/*/", 4), table, ckpt + "-replay",
                              available_now=True).awaitTermination()
     assert not diff(_rows(sd.current_sales(spark, table)), want)
+
+
+def test_equal_lines_in_several_files_of_a_delivery_are_all_kept(spark, arrival_days, scratch):
+    """The files are read in different batches; landing them again for another job adds nothing."""
+    sales = Tables(spark, arrival_days[0]).sales
+    name = sales.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()["file_name"]
+    one, two = sales.where(F.col("file_name") == name).distinct().orderBy(*SALES_COLUMNS).limit(2).collect()
+    parts = [[one], [one, two], [one]]
+    table = f"{scratch}/current"
+    for landing in ("landing", "again"):
+        for i, part in enumerate(parts):
+            (spark.createDataFrame(part, sales.schema).coalesce(1)
+             .write.parquet(os.path.join(scratch, landing, f"part={i}")))
+        sd.start_delivery_upsert(sd.delivery_stream(spark, f"{scratch}/{landing}/*/", 1), table,
+                                 f"{scratch}/ckpt-{landing}", available_now=True).awaitTermination()
+        assert not diff(_rows(sd.current_sales(spark, table)), [tuple(r) for part in parts for r in part])
