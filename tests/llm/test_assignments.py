@@ -55,3 +55,25 @@ def test_long_and_crowded_conversations_continue_in_parts(spark):
     assert [r["part"] for r in crowd] == list(range(len(crowd))) and len(crowd) > 3
     assert sorted(m["text"] for r in crowd for m in r["messages"]) == sorted(f"at once {i}" for i in range(40))
     assert rotate_perspectives(talk.limit(0)).count() == 0
+
+
+def test_conversations_stay_whole_whatever_their_turn_numbers(spark):
+    talk = turns(spark, [(1, i, "ann" if i % 2 else "bob", f"m{i}", "") for i in range(200)]
+                 + [(2, 60 + i, "ann", f"m{i}", "") for i in range(10)]
+                 + [(3, 1_700_000_000_000 + 977 * i, "ann", f"m{i}", "") for i in range(10)])
+    rows = rotate_perspectives(talk).collect()
+    assert sorted((r["conv_id"], r["assistant"], r["part"], len(r["messages"])) for r in rows) == [
+        (1, "ann", 0, 200), (1, "bob", 0, 200), (2, "ann", 0, 10), (3, "ann", 0, 10)]
+
+
+def test_later_parts_begin_with_the_context(spark):
+    said = [(None, "ann", "early")] + [(10 ** 12 + 1000 * i, "system" if i in (0, 5) else "ann", f"m{i}") for i in range(11)]
+    talk = turns(spark, [(1, turn, role, text, "") for turn, role, text in said])
+    for limit in ({"turns_per_part": 4}, {"part_chars": 13}):
+        parts = sorted(rotate_perspectives(talk, **limit).collect(), key=lambda r: r["part"])
+        texts = [[m["text"] for m in r["messages"]] for r in parts]
+        if "turns_per_part" in limit:
+            assert texts == [["early", "m0", "m1", "m2"], ["m0", "m3", "m4", "m5", "m6"], ["m0", "m5", "m7", "m8", "m9", "m10"]]
+            assert [r["first_turn"] for r in parts] == [None, 10 ** 12 + 3000, 10 ** 12 + 7000]
+        assert len(parts) > 2 and all("m0" in t for t in texts)
+        assert all(r["text"][t["start"]:t["end"]].endswith("<|im_end|>\n") for r in parts for t in r["targets"])
