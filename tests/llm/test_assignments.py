@@ -77,3 +77,17 @@ def test_later_parts_begin_with_the_context(spark):
             assert [r["first_turn"] for r in parts] == [None, 10 ** 12 + 3000, 10 ** 12 + 7000]
         assert len(parts) > 2 and all("m0" in t for t in texts)
         assert all(r["text"][t["start"]:t["end"]].endswith("<|im_end|>\n") for r in parts for t in r["targets"])
+
+
+def test_parts_of_a_long_conversation_are_numbered_without_gathering_them(spark):
+    """Repeated, missing and far apart turn numbers; no row lists the parts of a conversation."""
+    numbers = [None] * 300 + [7] * 700 + [i * i * 1000 for i in range(1000)]
+    talk = turns(spark, [(1, n, "ann", f"m{i}", "") for i, n in enumerate(numbers)])
+    views = rotate_perspectives(talk, turns_per_part=9, crowd=50)
+    parts = sorted(views.collect(), key=lambda r: r["part"])
+    assert [r["part"] for r in parts] == list(range(223))
+    assert [len(r["messages"]) for r in parts] == [9] * 222 + [2]
+    said = [m for r in parts for m in r["messages"]]
+    assert [m["turn"] for m in said] == sorted(numbers, key=lambda n: -1 if n is None else n)
+    assert sorted(m["text"] for m in said) == sorted(f"m{i}" for i in range(2000))
+    assert "collect_set" not in views._jdf.queryExecution().optimizedPlan().toString()
