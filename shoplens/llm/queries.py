@@ -17,6 +17,7 @@ from shoplens.llm.piece_bpe import decode_pieces, encode_pieces, piece_digests
 from shoplens.llm.quality_classifier import FtrlClassifier, score_quality
 from shoplens.llm.rendezvous_shards import assign_shards, number_slots, winning_shard
 from shoplens.llm.risk_controlled_rules import choose_cutoffs, judge_documents
+from shoplens.llm.sequence_packing import cut_documents, pack_pieces
 from shoplens.llm.simhash_groups import near_duplicate_groups
 from shoplens.llm.text_measures import measure_texts
 from shoplens.llm.token_files import read_token_files, write_token_files
@@ -65,6 +66,14 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(manifest.checkpoint())
 
 
+def packed_documents(spark: SparkSession, data_dir: str, length: int = 2048) -> DataFrame:
+    """Every document's pieces and their places in training sequences of ``length`` ids."""
+    checkpoint_root(spark)
+    pieces = cut_documents(table(spark, data_dir, "documents"), tokenizer_file(WORD_BPE), END_OF_DOCUMENT, length)
+    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(described.checkpoint(), length)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     checkpoint_root(spark)

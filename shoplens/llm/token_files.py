@@ -14,8 +14,6 @@ tasks that succeeded, so repeated tasks leave unused files but no wrong result.
 
 from __future__ import annotations
 
-import os
-import re
 import struct
 import uuid
 import zlib
@@ -24,56 +22,21 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.distinct_words import WordEncoder, text_blocks
 from shoplens.llm.elias_fano import EliasFano
 from shoplens.llm.storage import open_file, write_file
 
 MAGIC = b"TOKENS01"
 _HEAD = struct.Struct("<8s6Q")
-# Words end at white space.  They are also cut where a letter or digit meets an ASCII sign
-# other than an apostrophe, which no tokenizer of words joins.  Letters that end in a combining
-# mark once composed (NFC) and in lower case stay with the sign, as tokenizers join it to the mark.
-_SIGN, _BLANK = r"!-&(-/:-@\[-`{-~", r" \t\n\v\f\r"
-_MARKED = (r"\u0130\u0958-\u095f\u09dc\u09dd\u09df\u0a33\u0a36\u0a59-\u0a5b\u0a5e\u0b5c\u0b5d"
-           r"\u0f43\u0f4d\u0f52\u0f57\u0f5c\u0f69\ufb1d\ufb1f\ufb2a-\ufb4e")
-_WORD = re.compile(rf"[^{_BLANK}{_SIGN}]*[^\W_](?=[{_SIGN}])(?<![{_MARKED}])|[^{_BLANK}]+")
 MOST_READERS = 10_000
 MANIFEST = "path string, task long, file long, documents long, tokens long"
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that joins nothing across white space or between letters and signs.
-
-    Each distinct word is encoded once and remembered, up to ``remember`` words; a
-    full memory is emptied.  The ids are those of encoding the whole text.
-    """
-
-    def __init__(self, tokenizer_path: str, remember: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.remember = remember
-        self.words: dict[str, bytes] = {}
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4")
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids, packed as ``dtype``."""
-        words = _WORD.findall(text)
-        known = self.words
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > self.remember:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, encoded))
-        return b"".join([known[w] for w in words])
-
-
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_path: str) -> WordEncoder:
     return WordEncoder(tokenizer_path)
@@ -144,33 +107,36 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     documents), documents and tokens.  Evaluating it writes the files, so keep it
     as a table or a checkpoint.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = _encoder(tokenizer_path), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.dtype).tobytes()
         ids, numbers, size, files = [], [], 0, 0
 
-        def close() -> pd.DataFrame:
+        def close() -> pa.RecordBatch:
             path = f"{folder}/part-{task:06d}-{files:06d}-{uuid.uuid4().hex}.tokens"
             write_file(path, pack_file(ids, numbers, encoder.dtype))
-            return pd.DataFrame({"path": [path], "task": [task], "file": [files], "documents": [len(ids)],
-                                 "tokens": [size // encoder.dtype.itemsize]})
+            return pa.RecordBatch.from_pydict({
+                "path": [path], "task": pa.array([task], pa.int64()), "file": pa.array([files], pa.int64()),
+                "documents": pa.array([len(ids)], pa.int64()),
+                "tokens": pa.array([size // encoder.dtype.itemsize], pa.int64())})
 
         for batch in batches:
-            for number, text in zip(batch["doc_id"], batch["text"]):
-                ids.append(encoder.encode(text) + end)
-                numbers.append(int(number) if number is not None else None)
-                size += len(ids[-1])
-                if size >= file_tokens * encoder.dtype.itemsize:
-                    yield close()
-                    ids, numbers, size, files = [], [], 0, files + 1
+            doc_ids = batch.column("doc_id").to_pylist()
+            for first, texts in text_blocks(batch.column("text")):
+                values, starts = encoder.encode(texts)
+                for number, a, b in zip(doc_ids[first:], starts[:-1], starts[1:]):
+                    ids.append(values[a:b].tobytes() + end)
+                    numbers.append(number)
+                    size += len(ids[-1])
+                    if size >= file_tokens * encoder.dtype.itemsize:
+                        yield close()
+                        ids, numbers, size, files = [], [], 0, files + 1
         if ids:
             yield close()
 
-    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("n"))
-    order = [F.col("n"), F.xxhash64("text")]
-    return (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-            .mapInPandas(write, MANIFEST))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, MANIFEST)
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoplens.llm.distinct_words import WordEncoder
 from shoplens.llm.elias_fano import EliasFano
-from shoplens.llm.token_files import TokenFile, WordEncoder, read_token_files, write_token_files
+from shoplens.llm.token_files import TokenFile, read_token_files, write_token_files
 from shoplens.llm.warc_bundles import SeekableArchive, mark_revisits, parse_record, read_archives, write_archives
 
 
@@ -49,14 +51,16 @@ def test_token_files_hold_the_library_ids_in_order(documents, scratch, tokenizer
     assert read_token_files(write_token_files(documents.limit(0), scratch, path, 1).checkpoint()).count() == 0
 
 
-def test_every_letter_and_digit_before_a_sign_gets_the_library_ids(tokenizers):
+def test_every_character_before_a_sign_gets_the_library_ids(tokenizers):
     from tokenizers import Tokenizer
 
     path = f"{tokenizers}/word_bpe_49k.json"
     library, encoder = Tokenizer.from_file(path), WordEncoder(path)
-    texts = ["VALİLİĞİ, 2024", "হয়, x", "पढ़, x"] + [f"a{c}, b" for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum()]
+    texts = ["VALİLİĞİ, 2024", "হয়, x", "पढ़, x", "<|endoftext|>a <|ENDOFTEXT|> x<|startoftext|>.", "a|B don't DON'T, it's.So", "", " \t",
+             *(f"a{c}, b{c}. {c}'s" for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() or c.isspace())]
     want = library.encode_batch_fast(texts, add_special_tokens=False)
-    assert not [t for t, w in zip(texts, want) if encoder.encode(t) != np.array(w.ids, encoder.dtype).tobytes()]
+    ids, starts = encoder.encode(pa.array(texts, pa.large_string()))
+    assert not [t for t, w, a, b in zip(texts, want, starts, starts[1:]) if ids[a:b].tolist() != w.ids]
 
 
 def test_archives_store_equal_pages_once(spark, scratch):
