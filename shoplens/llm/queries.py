@@ -20,13 +20,14 @@ from shoplens.llm.risk_controlled_rules import choose_cutoffs, judge_documents
 from shoplens.llm.sequence_packing import cut_documents, pack_pieces
 from shoplens.llm.simhash_groups import near_duplicate_groups
 from shoplens.llm.text_measures import measure_texts
+from shoplens.llm.token_alignment import align_documents, rate_alignments
 from shoplens.llm.token_files import read_token_files, write_token_files
 from shoplens.llm.toxicity_network import ToxicityNetwork, score_toxicity
 from shoplens.llm.warc_bundles import mark_revisits, read_archives, write_archives
 from shoplens.session import checkpoint_root, scratch_path
 
 SHARDS = {shard: 1.0 for shard in range(16)}
-WORD_BPE, PIECE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 
 
@@ -88,6 +89,17 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_digests(decode_pieces(encode_pieces(docs, model), model))
 
 
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the ids of the byte-level and the SentencePiece tokenizer match in every document."""
+    aligned = align_documents(table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    path = scratch_path(spark, "alignments")
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "links",
+                   digest.alias("groups_sha256")).write.parquet(path)
+    return rate_alignments(spark.read.parquet(path), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC records in seekable archives and describe each record as read back."""
     checkpoint_root(spark)
