@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+LONG_WORD = 100
 LETTER_BEFORE_SIGN = r"([A-Za-z0-9])([!-&(-/:-@\[-`{}~])"
 
 
@@ -30,10 +31,11 @@ class WordMemory:
     """The ids of words; ``encode`` is asked for words not met lately.
 
     Words are kept in two generations.  Once the younger one holds ``remember`` words it
-    becomes the older one, whose words are forgotten unless they were met again.
+    becomes the older one, whose words are forgotten unless they were met again.  Words of
+    over ``LONG_WORD`` letters are not kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], dtype: np.dtype, remember: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], dtype: np.dtype, remember: int = 200_000):
         self.encode, self.dtype, self.remember = encode, np.dtype(dtype), remember
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -51,6 +53,9 @@ class WordMemory:
         if new:
             young.update((w, np.array(ids, self.dtype).tobytes()) for w, ids in zip(new, self.encode(new)))
         pieces = [young[w] for w in distinct]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del young[word]
         starts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
         return gather(np.frombuffer(b"".join(pieces), self.dtype), starts // self.dtype.itemsize,
                       coded.indices.to_numpy(zero_copy_only=False))

@@ -37,7 +37,7 @@ class PieceBpe:
     memory is emptied.
     """
 
-    def __init__(self, model_path: str, remember: int = 600_000):
+    def __init__(self, model_path: str, remember: int = 400_000):
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
@@ -68,7 +68,7 @@ class PieceBpe:
         for byte, i in self.byte_ids.items():
             self.surface[i] = bytes([byte])
         self.surface[model.trainer_spec.unk_id] = model.trainer_spec.unk_surface.encode()
-        self.fits = lru_cache(maxsize=200_000)(self._fits)
+        self.fits = lru_cache(maxsize=100_000)(self._fits)
         self.remember, self.words = remember, {}
 
     def merge(self, text: str) -> list[str]:
@@ -150,46 +150,54 @@ def _model(model_path: str) -> PieceBpe:
     return PieceBpe(model_path)
 
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [i for i, c in enumerate(batch.schema.names) if c.lower() != name.lower()]
-    return pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], values],
-                                      [*[batch.schema.names[i] for i in kept], name])
+def _with_columns(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.RecordBatch:
+    names = {name.lower() for name in added}
+    kept = [i for i, c in enumerate(batch.schema.names) if c.lower() not in names]
+    return pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], *added.values()],
+                                      [*[batch.schema.names[i] for i in kept], *added])
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: DataType, convert) -> DataFrame:
-    """Add ``target``, made from ``source`` some rows at a time; an existing ``target`` is replaced."""
+def _map_column(df: DataFrame, source: str, added: dict[str, DataType], convert) -> DataFrame:
+    """Add columns made from ``source`` some rows at a time; existing ones of these names are replaced."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(i, ROWS_AT_ONCE)
-                yield _with_column(part, target, convert(part.column(part.schema.names.index(source))))
+                yield _with_columns(part, dict(zip(added, convert(part.column(part.schema.names.index(source))))))
 
-    kept = [f for f in df.schema.fields if f.name.lower() != target.lower()]
-    return df.mapInArrow(run, StructType([*kept, StructField(target, kind)]))
+    names = {name.lower() for name in added}
+    kept = [f for f in df.schema.fields if f.name.lower() not in names]
+    return df.mapInArrow(run, StructType([*kept, *[StructField(name, kind) for name, kind in added.items()]]))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, text_column: str = "text", ids_column: str = "ids",
+                  decoded_column: str | None = None) -> DataFrame:
     """Add the ids of every whole text as an array of ints; null and empty texts have none.
 
-    Other columns stay; one that is named like ``ids_column`` is replaced.
+    With ``decoded_column``, the text that these ids stand for is added in the same pass.
+    Other columns stay; those named like an added one are replaced.
     """
-    def convert(texts: pa.Array) -> pa.Array:
+    def convert(texts: pa.Array) -> list[pa.Array]:
         model = _model(model_path)
         ids = [model.encode(t or "") for t in texts.to_pylist()]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        arrays = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))]
+        if decoded_column:
+            arrays.append(pa.array([model.decode(np.frombuffer(x, "<i4").tolist()) for x in ids], pa.string()))
+        return arrays
 
-    return _map_column(docs, text_column, ids_column, ArrayType(IntegerType()), convert)
+    added = {ids_column: ArrayType(IntegerType())} | ({decoded_column: StringType()} if decoded_column else {})
+    return _map_column(docs, text_column, added, convert)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
     """Add the text that the ids of every row stand for; null ids give an empty text."""
-    def convert(ids: pa.Array) -> pa.Array:
+    def convert(ids: pa.Array) -> list[pa.Array]:
         model = _model(model_path)
-        return pa.array([model.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [])
-                         for x in ids], pa.string())
+        return [pa.array([model.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [])
+                          for x in ids], pa.string())]
 
-    return _map_column(encoded, ids_column, text_column, StringType(), convert)
+    return _map_column(encoded, ids_column, {text_column: StringType()}, convert)
 
 
 def piece_digests(encoded: DataFrame) -> DataFrame:

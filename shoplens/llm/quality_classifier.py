@@ -23,7 +23,7 @@ class _Hashes(dict):
     """Hashes of words, remembered up to a number of words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 150_000:
             self.clear()
         value = self[word] = zlib.crc32(word.lower().encode())
         return value

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.benchmark_leaks import find_leaks
 from shoplens.llm.chat_perspectives import rotate_perspectives
 from shoplens.llm.labelled import fold, labelled_sample
-from shoplens.llm.piece_bpe import decode_pieces, encode_pieces, piece_digests
+from shoplens.llm.piece_bpe import encode_pieces, piece_digests
 from shoplens.llm.quality_classifier import FtrlClassifier, score_quality
 from shoplens.llm.rendezvous_shards import assign_shards, number_slots, winning_shard
 from shoplens.llm.risk_controlled_rules import choose_cutoffs, judge_documents
@@ -86,7 +86,7 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the SentencePiece model, decode it again, and return digests of both."""
     model = tokenizer_file(PIECE_BPE)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return piece_digests(decode_pieces(encode_pieces(docs, model), model))
+    return piece_digests(encode_pieces(docs, model, decoded_column="decoded"))
 
 
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Toxicity by a small recurrent network that reads texts in overlapping windows.
 
 A word is the sum of what is known about it as a whole (an embedding of its hash) and
-about its characters (the mean embedding of its character n-grams), so unseen forms of
+about its characters (the mean embedding of its character n-grams, repeated ones each time), so unseen forms of
 known words are recognised.  A gated recurrent layer reads each window in both
 directions, attention weighs its positions, and a linear unit scores it.  A document is
 as toxic as its worst window, corrected for the number of windows.  Training and scoring
@@ -28,12 +28,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def word_codes(word: str) -> tuple[int, np.ndarray]:
-    """The table rows of a word and of its character n-grams (3 to 6, with word ends)."""
-    marked = f"^{word}$"
-    grams = {marked[i:i + n] for n in (3, 4, 5, 6) for i in range(max(1, len(marked) - n + 1))}
-    hashes = np.fromiter(map(zlib.crc32, map(str.encode, sorted(grams))), np.uint32, len(grams))
-    return zlib.crc32(word.encode()) % TABLE, (hashes % TABLE).astype(np.uint16)
+def _crc_table() -> np.ndarray:
+    """CRC-32 (reflected polynomial 0xEDB88320) of every single byte."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+_CRC = _crc_table()
+
+
+def word_codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The table rows of words, those of their character n-grams (3 to 6, with word ends), and where each word's start.
+
+    The n-grams of all words are hashed together: each step adds one more character to
+    the hashes that begin at every character.
+    """
+    marked = [f"^{w}$" for w in words]
+    data = np.frombuffer("".join(marked).encode(), np.uint8)
+    at = np.flatnonzero((data & 0xC0) != 0x80)  # first bytes of characters
+    width = np.diff(np.append(at, len(data)))
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    first, crc = np.arange(len(at)), np.full(len(at), 0xFFFFFFFF, np.uint32)
+    grams = np.full((len(at), 4), -1, np.int32)
+    for k in range(6):
+        inside = first + k < ends[first]
+        first, crc = first[inside], crc[inside]
+        for byte in range(4):
+            there = width[first + k] > byte
+            if not there.any():
+                break
+            crc[there] = _CRC[(crc[there] ^ data[at[first[there] + k] + byte]) & 0xFF] ^ crc[there] >> 8
+        if k >= 2:
+            grams[first, k - 2] = ~crc % TABLE
+    counts = (grams >= 0).sum(axis=1)
+    starts = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(sizes)])]
+    rows = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words)) % TABLE
+    return rows, grams[grams >= 0], starts
 
 
 def window_starts(words: int) -> np.ndarray:
@@ -61,16 +94,14 @@ class ToxicityNetwork:
         return {"p": self.p, "final": self.final, "_words": {}, "_inputs": np.zeros((0, 2, 3 * HIDDEN), np.float32)}
 
     # words to inputs
-    def represent(self, codes: list[tuple[int, np.ndarray]]) -> np.ndarray:
-        sizes = np.array([len(g) for _, g in codes])
-        grams = np.concatenate([g for _, g in codes])
-        means = np.add.reduceat(self.p["gram"][grams], np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
-        return np.concatenate([self.p["word"][[w for w, _ in codes]], means], axis=1).astype(np.float32)
+    def represent(self, rows: np.ndarray, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        means = np.add.reduceat(self.p["gram"][grams], starts[:-1], axis=0) / np.diff(starts)[:, None]
+        return np.concatenate([self.p["word"][rows], means], axis=1).astype(np.float32)
 
-    def _gate_inputs(self, codes: list[tuple[int, np.ndarray]], at_once: int = 10_000) -> np.ndarray:
+    def _gate_inputs(self, words: list[str], at_once: int = 10_000) -> np.ndarray:
         """What each word adds to the gates, in both directions."""
-        parts = [np.einsum("ni,dio->ndo", self.represent(codes[i:i + at_once]), self.p["inp"])
-                 for i in range(0, len(codes), at_once)]
+        parts = [np.einsum("ni,dio->ndo", self.represent(*word_codes(words[i:i + at_once])), self.p["inp"])
+                 for i in range(0, len(words), at_once)]
         return np.concatenate(parts) if parts else self._inputs[:0]
 
     # windows to scores; ``x`` are the gates' inputs (2, windows, WINDOW, 3 * HIDDEN), the second read backwards
@@ -93,10 +124,11 @@ class ToxicityNetwork:
         pooled = np.einsum("bt,bth->bh", weight, both)
         return pooled @ self.p["out"] + self.p["shift"], (steps, both, weight, pooled)
 
-    def gradients(self, codes: list[tuple[int, np.ndarray]], windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict]:
-        """Mean log loss of windows (rows of ``codes``, -1 for no word) and its gradients."""
+    def gradients(self, codes: tuple[np.ndarray, np.ndarray, np.ndarray], windows: np.ndarray,
+                  labels: np.ndarray) -> tuple[float, dict]:
+        """Mean log loss of windows (numbers of words in ``codes``, -1 for no word) and its gradients."""
         p, there = self.p, windows >= 0
-        rows = self.represent(codes)
+        rows = self.represent(*codes)
         v = np.where(there[..., None], rows[windows], 0)
         v = np.stack([v, v[:, ::-1]])
         x = np.einsum("dbti,dio->dbto", v, p["inp"]) + p["bias"][:, None]
@@ -128,9 +160,9 @@ class ToxicityNetwork:
         d_rows = np.zeros_like(rows)
         np.add.at(d_rows, windows[there], d_v[there])
         g["word"], g["gram"] = np.zeros_like(p["word"]), np.zeros_like(p["gram"])
-        np.add.at(g["word"], [w for w, _ in codes], d_rows[:, :WIDTH])
-        sizes = np.array([len(c) for _, c in codes])
-        np.add.at(g["gram"], np.concatenate([c for _, c in codes]), np.repeat(d_rows[:, WIDTH:] / sizes[:, None], sizes, axis=0))
+        np.add.at(g["word"], codes[0], d_rows[:, :WIDTH])
+        sizes = np.diff(codes[2])
+        np.add.at(g["gram"], codes[1], np.repeat(d_rows[:, WIDTH:] / sizes[:, None], sizes, axis=0))
         return loss, g
 
     # scoring
@@ -142,7 +174,7 @@ class ToxicityNetwork:
             known.clear()
             self._inputs, new = self._inputs[:0], list(dict.fromkeys(words))
         if new:
-            x = self._gate_inputs([word_codes(w) for w in new])
+            x = self._gate_inputs(new)
             known.update(zip(new, range(len(known), len(known) + len(new))))
             if len(known) > len(self._inputs):
                 grown = np.zeros((max(2 * len(self._inputs), len(known), 4096), 2, 3 * HIDDEN), np.float32)
@@ -177,32 +209,32 @@ class ToxicityNetwork:
         return np.array([scores.max(), np.log(len(scores)), 1.0])
 
     def score_texts(self, texts: list[str], words_at_once: int = 20_000) -> np.ndarray:
-        """The toxicity of whole texts; the windows of several texts are read together."""
-        out, held, sizes = [], [], []
+        """The toxicity of whole texts; the words and windows of several texts are read together."""
+        out, held, waiting = [], [], 0
 
         def flush() -> None:
-            if held:
-                scores = np.split(self._score(np.concatenate(held)), np.cumsum(sizes)[:-1])
-                out.extend(self._evidence(s) @ self.final for s in scores)
-                held.clear()
-                sizes.clear()
+            if not held:
+                return
+            numbers, at, windows = self._numbers([w for words in held for w in words]), 0, []
+            for words in held:
+                padded = np.full(window_starts(len(words))[-1] + WINDOW, -1)
+                padded[:len(words)] = numbers[at:at + len(words)]
+                windows.append(np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP])
+                at += len(words)
+            scores = np.split(self._score(np.concatenate(windows)), np.cumsum([len(w) for w in windows])[:-1])
+            out.extend(self._evidence(s) @ self.final for s in scores)
+            held.clear()
 
-        waiting = 0
         for text in texts:
             words = _WORD.findall((text or "").lower())
-            if waiting + len(words) > words_at_once or len(self._words) + len(words) > 250_000:
+            if waiting + len(words) > words_at_once:
                 flush()
                 waiting = 0
             if len(words) > words_at_once:
                 out.append(self._evidence(self.window_scores(text)) @ self.final)
-                continue
-            starts = window_starts(len(words))
-            numbers = np.full(starts[-1] + WINDOW, -1)
-            if words:
-                numbers[:len(words)] = self._numbers(words)
-            held.append(np.lib.stride_tricks.sliding_window_view(numbers, WINDOW)[::STEP])
-            sizes.append(len(starts))
-            waiting += len(words)
+            else:
+                held.append(words)
+                waiting += len(words)
         flush()
         return _sigmoid(np.array(out))
 
@@ -228,7 +260,7 @@ class ToxicityNetwork:
             ids = np.full(window_starts(len(words))[-1] + WINDOW, -1, np.int32)
             ids[:len(words)] = words
             windows.append(np.lib.stride_tricks.sliding_window_view(ids, WINDOW)[::STEP])
-        codes = [word_codes(w) for w in number]
+        vocabulary = list(number)
         del number
         sides = [np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)]
         worst = None
@@ -241,14 +273,15 @@ class ToxicityNetwork:
                 gap = int(used[0] == -1)
                 if len(used) == gap:
                     continue
-                _, g = self.gradients([codes[i] for i in used[gap:]], flat.reshape(chosen.shape) - gap, labels[picked])
+                _, g = self.gradients(word_codes([vocabulary[i] for i in used[gap:]]), flat.reshape(chosen.shape) - gap,
+                                      labels[picked])
                 t += 1
                 for k, value in self.p.items():
                     m, v = moments[k]
                     m += 0.1 * (g[k] - m)
                     v += 0.01 * (g[k] ** 2 - v)
                     value -= (rate * m / (1 - 0.9 ** t) / (np.sqrt(v / (1 - 0.99 ** t)) + 1e-6)).astype(np.float32)
-            self._inputs = self._gate_inputs(codes)
+            self._inputs = self._gate_inputs(vocabulary)
             scores = [np.concatenate([self._score(w[i:i + 512]) for i in range(0, len(w), 512)]) for w in windows]
             worst = [int(s.argmax()) for s in scores]
         self._words, self._inputs = {}, self._inputs[:0]

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -31,6 +32,7 @@ def test_pieces_match_the_library(spark, documents, tokenizers):
         ids = [r.choice([r.randrange(3, 259), r.randrange(32000)]) for _ in range(r.randint(0, 8))]
         assert own.decode(ids) == library.decode(ids)
     clash = documents.withColumn("IDS", F.lit("replaced"))
+    assert encode_pieces(clash, path, decoded_column="decoded").collect() == decode_pieces(encode_pieces(clash, path), path).collect()
     for row in decode_pieces(encode_pieces(clash, path), path).collect():
         assert row["ids"] == library.encode(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").replace("▁", " ")
@@ -48,7 +50,7 @@ def test_quality_scores_separate_held_out_documents(spark, documents, data_root)
 def test_network_gradients_match_differences():
     net, r = t.ToxicityNetwork(), np.random.default_rng(0)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
-    codes = [t.word_codes(w) for w in ("one", "two", "three")]
+    codes = t.word_codes(["one", "two", "three"])
     windows = r.integers(-1, 3, (5, t.WINDOW))
     windows[:, 0] = 0
     labels = np.array([0, 1, 0, 1, 1.0])
@@ -63,6 +65,23 @@ def test_network_gradients_match_differences():
         assert g[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=0.02, abs=1e-5)
 
 
+def test_word_codes_are_hashes_of_all_ngrams():
+    words = ["a", "été", "ananas", "漢字𝒳x", "pneumonoultra"]
+    rows, grams, starts = t.word_codes(words)
+    for i, word in enumerate(words):
+        marked = f"^{word}$"
+        want = [zlib.crc32(marked[a:a + n].encode()) % t.TABLE for a in range(len(marked)) for n in (3, 4, 5, 6)
+                if a + n <= len(marked)]
+        assert rows[i] == zlib.crc32(word.encode()) % t.TABLE and grams[starts[i]:starts[i + 1]].tolist() == want
+
+
+def test_long_texts_score_as_short_ones_do():
+    net, r = t.ToxicityNetwork(), random.Random(4)
+    texts = [" ".join(f"w{r.randrange(500)}" for _ in range(n)) for n in (0, 1, 31, 32, 33, 700, 2500)]
+    together = net.score_texts(texts)
+    assert net.score_texts(texts, words_at_once=30) == pytest.approx(together, abs=1e-6)
+
+
 def test_network_finds_bad_words_anywhere(spark, documents):
     r = random.Random(2)
     calm = [f"word{i}" for i in range(40)]
