@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.benchmark_leaks import remove_leaks
 from shoplens.llm.labelled import labelled_sample
-from shoplens.llm.piece_bpe import decode_pieces, encode_pieces
+from shoplens.llm.piece_bpe import encode_pieces
 from shoplens.llm.quality_classifier import FtrlClassifier, score_quality
 from shoplens.llm.queries import PIECE_BPE, table, tokenizer_file
 from shoplens.llm.risk_controlled_rules import choose_cutoffs, judge_documents
@@ -59,7 +59,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     The encoding takes U+2581 for a space, so texts that hold it come back with spaces.
     """
     model = tokenizer_file(PIECE_BPE)
-    both = decode_pieces(encode_pieces(docs.select("doc_id", "source", "lang", "text"), model), model)
+    both = encode_pieces(docs.select("doc_id", "source", "lang", "text"), model, decoded_column="decoded")
     return both.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"),
                        (F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")).alias("restored"))
 
