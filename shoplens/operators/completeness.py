@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import registry as reg
 from shoplens.operators.sales import valid_lines
+from shoplens.session import checkpoint_root
 
 REPORTED = "reported"
 MISSING = "missing"
@@ -53,8 +54,10 @@ def completeness_long(daily: DataFrame) -> DataFrame:
 def completeness_matrix(daily: DataFrame) -> DataFrame:
     """The wide headquarters view: one row per shop, one column per observed day
     (``yyyy-MM-dd``) holding the reporting count.  Its width follows the data,
-    so the long form stays the primary result.  The column names come from a
-    first pass that reads no amounts."""
+    so the long form stays the primary result.  The reported shop-days are stored
+    first; the column names and the cells both come from them."""
+    checkpoint_root(daily.sparkSession)
+    daily = daily.select("company", "shop_id", "sale_date").checkpoint()
     days = [str(r.sale_date) for r in daily.select("sale_date").distinct().orderBy("sale_date").collect()]
     return (completeness_long(daily).withColumn("day", F.date_format("sale_date", "yyyy-MM-dd"))
             .groupBy("company", "shop_id").pivot("day", days).agg(F.sum("reported"))

@@ -20,7 +20,7 @@ from shoplens import schemas
 from shoplens.sources.sales_files import (DECIMAL_PATTERN, INTEGER_PATTERN, data_lines, missing_to_null,
                                           quotes_closed, split_fields)
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 @dataclass

@@ -29,14 +29,10 @@ HEADER = ",".join(SALES_FILE_HEADER)
 # Texts that mean "no value" in delivered files.
 MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ONE_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_INDEXED_HEADER = "^" + _ONE_FIELD + "," + HEADER + "$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Patterns end in \\z: $ would also match before a carriage return or another line end.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 NUMBER_COLUMNS = ["quantity", "vat_rate", "unit_cost", "unit_gross", "unit_net"]
 ACCEPTED_COLUMNS = ["file_name", "line_no", *SALES_LINE_COLUMNS]
@@ -54,13 +50,21 @@ def _strip_cr(col: F.Column) -> F.Column:
 
 
 def _unquote(field: F.Column) -> F.Column:
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.rlike(r'^".*"$') & (F.length(field) >= 2), inner).otherwise(field)
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    return F.when(quoted, inner).otherwise(field)
 
 
 def split_fields(text: F.Column) -> F.Column:
-    """The unquoted fields of one line."""
-    return F.transform(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1), _unquote)
+    """The unquoted fields of one line.
+
+    The line is cut at its quotes.  Every other piece lies outside them; there commas
+    become line breaks, which no line holds, and the joined line is cut at these.  The
+    work grows with the line's length, whatever is in it.
+    """
+    pieces = F.transform(F.split(text, '"', -1), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit("\n"))).otherwise(piece))
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), _unquote)
 
 
 def quotes_closed(text: F.Column) -> F.Column:
@@ -76,7 +80,7 @@ def data_lines(file_lines: DataFrame) -> DataFrame:
     """The lines below the header that are not blank, without a trailing carriage
     return in ``text``."""
     return (file_lines.where(F.col("line_no") > 1).withColumn("text", _strip_cr(F.col("line")))
-            .where(~F.col("text").rlike(r"^\s*$")))
+            .where(~F.col("text").rlike(r"^\s*\z")))
 
 
 def file_verdicts(file_lines: DataFrame) -> DataFrame:
@@ -85,8 +89,9 @@ def file_verdicts(file_lines: DataFrame) -> DataFrame:
     headers = (file_lines.where(F.col("line_no") == 1)
                .select("file_name", _strip_cr(F.col("line")).alias("header")))
     files = file_lines.select("file_name").distinct().join(headers, "file_name", "left")
-    n_fields = (F.when(F.col("header") == HEADER, F.lit(8))
-                .when(F.col("header").rlike(_INDEXED_HEADER), F.lit(9)))
+    header = F.col("header")
+    one_more = header.endswith("," + HEADER) & quotes_closed(header) & (F.size(split_fields(header)) == 9)
+    n_fields = F.when(header == HEADER, F.lit(8)).when(one_more, F.lit(9))
     reason = (F.when(F.col("header").isNull(), F.lit("no_header"))
               .when(n_fields.isNull(), F.lit("bad_header")))
     return files.select("file_name", n_fields.alias("n_fields"), reason.alias("reason"))
@@ -114,7 +119,7 @@ def parse_sales_files(file_lines: DataFrame) -> ParsedFiles:
     checked = parsed.withColumn("reason", reason)
     lines = (checked.where(F.col("reason").isNull())
              .select("file_name", "line_no", shop_id.alias("shop_id"), raw["ean"].alias("ean"),
-                     *[raw[c].cast("double").alias(c) for c in NUMBER_COLUMNS],
+                     *[raw[c].try_cast("double").alias(c) for c in NUMBER_COLUMNS],
                      sale_date.alias("sale_date")))
     rejected_lines = (checked.where(F.col("reason").isNotNull())
                       .select("file_name", "line_no", "line", "reason"))

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from shoplens.operators import rankings, sales
-from shoplens.sources.csv_files import CsvTables
+from shoplens.sources.csv_files import CsvTables, read_export_lines, read_sales_file_lines
 from tests.builders import EDGE_PROMOTIONS, EDGE_REGISTRY, EDGE_SALES, write_tables
 from tests.oracle import diff
 
@@ -78,3 +78,22 @@ def test_several_sales_inputs_read_as_one(spark, data_root):
     both = read_sales(spark, [one, os.path.join(data_root, "odd", "shop_sales.parquet")])
     assert both.count() == read_sales(spark, one).count() + read_sales(
         spark, os.path.join(data_root, "odd", "shop_sales.parquet")).count()
+
+
+def test_large_files_are_read_in_parts_with_the_right_line_numbers(spark, tmp_path):
+    # made up for the test: lines of very different lengths, some empty, in files with and without a last line break
+    files = {f"f{k}.csv": [f"{k}:{i}" * (i * 7 % 23) + "\r" * (i % 3) for i in range(400)] for k in range(3)}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines + [""] * (name == "f1.csv")).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        numbered = read_sales_file_lines(spark, str(tmp_path))
+        got = {(r.file_name, r.line_no): r.line for r in numbered.collect()}
+        one = {r.line_no: r.line for r in read_export_lines(spark, str(tmp_path / "f0.csv")).collect()}
+        parts = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(name, i + 1): line for name, lines in files.items() for i, line in enumerate(lines)}
+    assert parts > 10 and {k: v for k, v in got.items() if v} == {k: v for k, v in want.items() if v}
+    assert one[400] == want["f0.csv", 400]

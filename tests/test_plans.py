@@ -4,7 +4,9 @@ broadcast."""
 
 import os
 
+from shoplens.operators.promotions import audited_sales
 from shoplens.plans import queries as q
+from shoplens.plans.context import ReportInputs
 
 
 def plan(df) -> str:
@@ -33,3 +35,12 @@ def test_top_lists_limit_per_task(spark, data_root):
     for name in ("top_shops", "bottom_shops", "top_products_per_company"):
         text = plan(getattr(q, name)(spark, d))
         assert "WindowGroupLimit" in text, name
+
+
+def test_the_audit_and_the_matrix_read_sales_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    ri = ReportInputs.from_dir(spark, d)
+    assert plan(audited_sales(ri.priced, ri.tables.promotions)).count("shop_sales.parquet") == 1
+    # what follows comes from the stored pass
+    assert "shop_sales.parquet" not in plan(q.promotion_audit(spark, d))
+    assert "shop_sales.parquet" not in plan(q.completeness_matrix(spark, d))

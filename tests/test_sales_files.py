@@ -124,3 +124,28 @@ def test_ingest_job_writes_lines_and_quarantine(spark, scratch):
     assert ("a.csv", 9, "field_count") in rejected
     files = {(r.file_name, r.reason) for r in spark.read.parquet(f"{out}/rejected_files").collect()}
     assert files == {("b.csv", "bad_header"), ("c.csv", "bad_header")}
+
+
+def test_odd_lines_are_parsed_or_rejected_and_spare_the_others(spark):
+    # lines made up for the test: very many quotes, line ends inside fields, and headers that only look right
+    header = ",".join(HEADER)
+    many = '"' + '""' * 50_000 + '"'
+    lines = {
+        "a.csv": [header, f"1,{many},1,23,1,1,1,2024-01-02", "2,x,1.5\u2028,23,1,1,1,2024-01-02",
+                  "3,x,1.5\r,23,1,1,1,2024-01-02", "4,\"a\u2028,\"\"b\"\"\",1.5,23,1,1,1,2024-01-02", "\u2028",
+                  "5,x,1,23,1,1,1,2024-01-02\r", "6,x,1,23,1,1,1,2024-01-02\r\r", "7," + '"a",' * 4000, "8,x,1e5,23,1,1,1,",
+                  "99999999999999999999,x,1,23,1,1,1,2024-01-02", "9,\"open,1,23,1,1,1,2024-01-02", ""],
+        "b.csv": ["no," + header + "\r\r", "1,1,x,1,23,1,1,1,2024-01-02"],
+        "c.csv": [many + "," + header + "\r", "1,1,x,1,23,1,1,1,2024-01-02"],
+        "d.csv": ['"a,b",' + header, "1,1,x,1,23,1,1,1,2024-01-02"],
+        "e.csv": ["a,b," + header, "1,1,1,x,1,23,1,1,1,2024-01-02"]}
+    rows = [(name, i + 1, line) for name, file in lines.items() for i, line in enumerate(file)]
+    parsed = parse_sales_files(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    got = {(r.file_name, r.line_no): (r.shop_id, r.ean, r.quantity) for r in parsed.lines.collect()}
+    assert got == {("a.csv", 2): (1, '"' * 50_000, 1.0), ("a.csv", 5): (4, 'a\u2028,"b"', 1.5), ("a.csv", 7): (5, "x", 1.0),
+                   ("c.csv", 2): (1, "x", 1.0), ("d.csv", 2): (1, "x", 1.0)}
+    reasons = {(r.file_name, r.line_no): r.reason for r in parsed.rejected_lines.collect()}
+    assert reasons == {("a.csv", 3): "bad_number", ("a.csv", 4): "bad_number", ("a.csv", 6): "field_count",
+                       ("a.csv", 8): "bad_date", ("a.csv", 9): "field_count", ("a.csv", 10): "bad_number",
+                       ("a.csv", 11): "bad_shop_id", ("a.csv", 12): "field_count"}
+    assert {r.file_name: r.reason for r in parsed.rejected_files.collect()} == {"b.csv": "bad_header", "e.csv": "bad_header"}
