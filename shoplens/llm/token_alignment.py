@@ -10,7 +10,8 @@ each document.  Spark adds these counts up over the corpus.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.distinct_words import WordMemory, gather, text_blocks
+from shoplens.llm.distinct_words import LETTER_BEFORE_SIGN, WordMemory, gather, text_blocks
 
 SPACE = "▁"
 # Texts are cut before spaces, except those with a space beside other white space, of which
@@ -44,6 +45,8 @@ class PairedEncoder:
     """Encodes texts, each after a space, with a byte-level BPE (A) and a SentencePiece model (B).
 
     B puts the space there itself.  Special tokens have no meaning: their names are text.
+    Each distinct word is encoded once, with both; in memory, B's ids follow A's and are
+    numbered on from A's vocabulary.
     """
 
     def __init__(self, a_path: str, b_path: str):
@@ -51,57 +54,73 @@ class PairedEncoder:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        a, b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        a.encode_special_tokens = True
+        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
+        self.a.encode_special_tokens = True
         table = byte_level_table()
-        a_bytes = [bytes(map(table.get, a.id_to_token(i))) if set(a.id_to_token(i)) <= table.keys() else b""
-                   for i in range(a.get_vocab_size())]
-        pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
-        b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else b"" if b.is_control(i) or b.is_unknown(i)
-                   else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.across = any(SPACE in p.lstrip(SPACE) for p in pieces)  # some pieces go on behind a space
-        self.sizes = [pa.array([len(x) for x in side], pa.int64()) for side in (a_bytes, b_bytes)]
-
-        def checked(encode: Callable[[list[str]], list[Sequence[int]]], known: list[bytes]):
-            """Words that the ids don't give back have no ids."""
-            def run(words: list[str]) -> list[Sequence[int]]:
-                return [ids if b"".join([known[i] for i in ids]) == b" " + w.encode() else []
-                        for w, ids in zip(words, encode(words))]
-            return run
-
-        self.memories = [
-            WordMemory(checked(lambda words: [e.ids for e in a.encode_batch_fast(
-                [" " + w for w in words], add_special_tokens=False)], a_bytes), np.int32),
-            WordMemory(checked(lambda words: b.encode(words, num_threads=1), b_bytes), np.int32)]
+        self.a_bytes = [bytes(map(table.get, t)) if set(t) <= table.keys() else b""
+                        for t in map(self.a.id_to_token, range(self.a.get_vocab_size()))]
+        self.b_bytes, joined = [], []
+        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size()))):
+            if self.b.is_byte(i):
+                self.b_bytes.append(bytes([int(piece[3:5], 16)]))
+            elif self.b.is_control(i) or self.b.is_unknown(i):
+                self.b_bytes.append(b"")
+            else:
+                self.b_bytes.append(piece.replace(SPACE, " ").encode())
+                joined.append(piece)
+        self.sizes = [pa.array([len(x) for x in side], pa.int64()) for side in (self.a_bytes, self.b_bytes)]
+        # texts are cut before spaces, and before signs, only where no piece of B goes on
+        self.at_spaces = not any(SPACE in p.lstrip(SPACE) for p in joined)
+        self.at_signs = not any(re.search(LETTER_BEFORE_SIGN, p) for p in joined)
+        self.signs = {c for c in map(chr, range(33, 127)) if re.match(LETTER_BEFORE_SIGN, "a" + c)}
+        self.memory = WordMemory(self._encode_words, np.int32, remember=150_000)
+
+    def _encode_words(self, words: list[str], rests: bool = True) -> list[list[int]]:
+        """The ids of both sides for a space and each word.
+
+        A word that starts with an ``a`` before a sign is the rest of a longer one, and the
+        ``a`` stands for the letter before the cut.
+        """
+        shift, rests, out = len(self.a_bytes), rests and self.at_signs, []
+        a_ids = self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+        for word, a, b in zip(words, a_ids, self.b.encode(words, num_threads=1)):
+            known = 1 if rests and word[:1] == "a" and word[1:2] in self.signs else 0
+            out.append(a.ids[known:] + [i + shift for i in b[known:]])
+        return out
 
     def encode(self, texts: pa.Array) -> list[pa.ListArray]:
         """The ids of both sides, a list for each text.
 
         Empty texts, and those that either side's ids don't give back, have none.
         """
-        whole = np.full(len(texts), True) if self.across else (
-            pc.match_substring_regex(texts, WIDE_GAP).to_numpy(zero_copy_only=False))
+        whole = np.full(len(texts), True)
+        if self.at_spaces:
+            whole = pc.match_substring_regex(texts, WIDE_GAP).to_numpy(zero_copy_only=False)
         words = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
-        uncut = texts.filter(pa.array(whole))
-        coded = pa.concat_arrays([words.flatten(), uncut]).dictionary_encode()
-        bounds = words.offsets.to_numpy()
-        bounds = np.concatenate([bounds, bounds[-1] + np.arange(1, len(uncut) + 1)])
+        coded = words.flatten().dictionary_encode()
+        cut = pc.replace_substring_regex(coded.dictionary, LETTER_BEFORE_SIGN, r"\1 a\2") if self.at_signs else coded.dictionary
+        parts = pc.split_pattern(cut, " ")
+        ids, starts = self.memory.ids(parts.flatten())
+        ids, starts = gather(ids, starts[parts.offsets.to_numpy()], coded.indices.to_numpy(zero_copy_only=False))
+        starts = starts[words.offsets.to_numpy()]
+        uncut = self._encode_words(texts.filter(pa.array(whole)).to_pylist(), rests=False)
+        ids = np.concatenate([ids, *[np.array(x, np.int32) for x in uncut]])
+        starts = np.concatenate([starts, starts[-1] + np.cumsum([len(x) for x in uncut], dtype=np.int64)])
         order = np.argsort(np.concatenate([np.flatnonzero(~whole), np.flatnonzero(whole)]), kind="stable")
-        sides, sizes = [], pc.binary_length(texts).to_numpy(zero_copy_only=False)
-        valid = sizes > 0
-        for memory, lengths in zip(self.memories, self.sizes):
-            ids, starts = memory.ids(coded.dictionary)
-            ids, starts = gather(ids, starts, coded.indices.to_numpy(zero_copy_only=False))
-            ids, starts = gather(ids, starts[bounds], order)
-            total = np.concatenate([[0], np.cumsum(lengths.to_numpy()[ids])])
-            valid = valid & (np.diff(total[starts]) == sizes + 1)
-            sides.append((ids, starts))
-        lists = []
-        for ids, starts in sides:
-            counts = np.diff(starts)
-            lists.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts * valid)]).astype(np.int32),
-                                                  ids[np.repeat(valid, counts)]))
-        return lists
+        ids, starts = gather(ids, starts, order)
+
+        # ids that stand for other bytes than the text's (a space for U+2581, nothing for what
+        # is unknown) always stand for fewer, so the lengths tell which texts they give back
+        in_b = ids >= len(self.a_bytes)
+        wanted = pc.binary_length(texts).to_numpy(zero_copy_only=False) + 1
+        valid, sides = wanted > 1, []
+        for chosen, shift, lengths in ((~in_b, 0, self.sizes[0]), (in_b, len(self.a_bytes), self.sizes[1])):
+            side, bounds = ids[chosen] - shift, np.concatenate([[0], np.cumsum(chosen)])[starts]
+            total = np.concatenate([[0], np.cumsum(lengths.to_numpy()[side])])
+            valid = valid & (np.diff(total[bounds]) == wanted)
+            sides.append((side, np.diff(bounds)))
+        return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts * valid)]).astype(np.int32),
+                                         side[np.repeat(valid, counts)]) for side, counts in sides]
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +184,7 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(a_path, b_path)
         for batch in batches:
-            for first, texts in text_blocks(batch.column("text"), 4_000_000):
+            for first, texts in text_blocks(batch.column("text"), 1_000_000):
                 aligned = align_ids(*encoder.encode(texts), *encoder.sizes)
                 ids = batch.column("doc_id").slice(first, len(texts))
                 yield from aligned.add_column(0, "doc_id", ids).combine_chunks().to_batches()
