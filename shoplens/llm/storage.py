@@ -13,6 +13,8 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), path
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if path.startswith(("s3a://", "s3n://")):  # Hadoop's names for S3
+        path = "s3://" + path[6:]
     return fs.FileSystem.from_uri(path)
 
 

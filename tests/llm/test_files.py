@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from shoplens.llm.distinct_words import WordEncoder
 from shoplens.llm.elias_fano import EliasFano
+from shoplens.llm.storage import _resolve
 from shoplens.llm.token_files import TokenFile, read_token_files, write_token_files
 from shoplens.llm.warc_bundles import SeekableArchive, mark_revisits, parse_record, read_archives, write_archives
 
@@ -82,3 +83,8 @@ def test_archives_store_equal_pages_once(spark, scratch):
     fields, payload = parse_record(memoryview(SeekableArchive(row["path"]).frame(row["frame"]))[row["offset"]:])
     assert fields["WARC-Target-URI"] == "http://a.example/" and payload == b""
     assert read_archives(write_archives(mark_revisits(pages.limit(0)), scratch).checkpoint()).count() == 0
+
+
+def test_hadoop_names_of_s3_are_known():
+    filesystem, name = _resolve("s3a://bucket/folder/file?region=eu-west-1")
+    assert filesystem.type_name == "s3" and name == "bucket/folder/file"
