@@ -4,7 +4,6 @@ import os
 from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,7 +49,7 @@ def test_sequences_hold_every_document(documents, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     library, length = Tokenizer.from_file(path), 16
     # the long text is made up for the test: it is cut into full sequences and a rest
-    rows = documents.withColumnsRenamed({}).collect() + [(9, "one two three four five six seven " * 30)]
+    rows = documents.collect() + [(9, "one two three four five six seven " * 30)]
     docs = documents.sparkSession.createDataFrame(rows, "doc_id long, text string")
     pieces = cut_documents(docs.selectExpr("*", "1 AS length", "'x' AS ids"), path, 1, length).checkpoint()
     packed = pack_pieces(pieces, length).checkpoint()
