@@ -7,131 +7,47 @@ users who are named, and only the speaker's own words are marked as targets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>\n"
-RANGES = 256
 
 
-def _split_long(rows: DataFrame, context_speakers: tuple[str, ...], crowd: int) -> DataFrame:
-    """Number the messages of long conversations and deal them to parts of ``per_part`` messages.
-
-    A conversation is cut into ranges of turns, and a turn number with many messages
-    into ranges of their hashes.  A range is numbered on its own and shifted by the
-    sizes of the ranges before it, so no task holds a conversation.  Context messages
-    are repeated in every later part, the first ``per_part`` of them at most, so that
-    the repetition never outgrows the conversation.
-    """
-    cuts = [i / RANGES for i in range(1, RANGES)]
-    bounds = rows.groupBy(F.col("conv_id").alias("b")).agg(F.percentile_approx("turn", cuts).alias("bounds"))
-    # a turn number that holds many messages is a bound, and the last one of its range
-    alone = F.coalesce(F.array_contains("bounds", F.col("turn")), F.lit(True))
-    share = F.col("order") / F.lit(2.0 ** 64) + F.lit(0.5)
-    pieces = F.least(F.ceil(F.col("n") / F.lit(crowd)), F.lit(RANGES))
-    place = F.struct(F.col("turn").isNotNull().alias("dated"),
-                     F.coalesce(F.size(F.filter("bounds", lambda b: b < F.col("turn"))), F.lit(0)).alias("range"),
-                     alone.alias("alone"), F.when(alone, F.floor(share * pieces)).otherwise(F.lit(0)).alias("piece"))
-    context = F.col("speaker").isin(*context_speakers).cast("long")
-    rows = (rows.join(bounds, F.col("conv_id") == F.col("b")).withColumn("place", place)
-            .withColumn("context", context).drop("b", "bounds"))
-    earlier = Window.partitionBy("c").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = (rows.groupBy(F.col("conv_id").alias("c"), F.col("place").alias("p"))
-             .agg(F.count(F.lit(1)).alias("size"), F.sum("context").alias("contexts"))
-             .select("c", "p", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
-                     F.coalesce(F.sum("contexts").over(earlier), F.lit(0)).alias("contexts_before")))
-    inside = Window.partitionBy("conv_id", "place").orderBy("turn", "order", "speaker", "body")
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = (rows.withColumn("nth", F.row_number().over(inside)).withColumn("nth_context", F.sum("context").over(so_far))
-                .join(sizes, (F.col("conv_id") == F.col("c")) & (F.col("place") == F.col("p"))))
-
-    def part(position):
-        return F.floor(position / F.col("per_part")).cast("long")
-
-    own = part(F.col("before") + F.col("nth") - 1)
-    lasting = (F.col("context") == 1) & (F.col("contexts_before") + F.col("nth_context") <= F.col("per_part"))
-    parts = F.when(lasting, F.sequence(own, part(F.col("n") - 1))).otherwise(F.array(own))
-    return (numbered.withColumn("own_part", own).withColumn("part", F.explode(parts))
-            .withColumn("repeated", F.col("part") != F.col("own_part")))
-
-
-def rotate_perspectives(turns: DataFrame, context_speakers: tuple[str, ...] = ("system",),
-                        turns_per_part: int = 10_000, crowd: int = 1024, part_chars: int = 8_000_000) -> DataFrame:
-    """Render every conversation once for each participant.
+def rotate_perspectives(turns: DataFrame, context_speakers: tuple[str, ...] = ("system",)) -> DataFrame:
+    """Render every conversation once for each participant, message by message.
 
     ``turns`` has conv_id, turn, role (the speaker) and text; other columns are
-    ignored.  Returns one row per conversation, participant and part:
+    ignored.  Returns one row per conversation, participant and message, so a
+    conversation of any length has the same form and never has to fit one task:
 
     - ``conv_id``, ``assistant`` (the participant who speaks as the assistant);
-    - ``part`` (from 0, ordered) and ``first_turn``; a conversation is whole in part 0
-      unless it is too large for one task: with more than ``turns_per_part`` messages,
-      or about ``part_chars`` characters, it continues in further parts, which
-      begin with the messages of ``context_speakers`` from the parts before;
-    - ``messages``: turn, role (assistant, user or system), name (of users), text;
-    - ``text``: the rendered dialogue;
-    - ``targets``: start and end (characters, end excluded) of every stretch of
-      ``text`` to learn: the participant's words and the end marks after them;
-    - ``target_mask``: for each message, whether it is a target.
+    - ``turn``, ``tie``: the dialogue's order, by turn (null first) and then tie;
+    - ``role`` (assistant, user or a context speaker) and ``name`` (of users);
+    - ``text``: the rendered message; in order, they add up to the dialogue;
+    - ``target``: whether the message is to be learnt;
+    - ``target_start``: the character of ``text`` from which it is, up to its end
+      (the words and the end mark, not the role before them); else null.
 
     ``context_speakers`` give instructions and take no part: they keep their role,
     are never a perspective, and a conversation with nobody else yields nothing.
-    Null texts are empty messages.  A row repeated exactly is one message; several
-    messages of one turn follow each other by speaker and text.  Rows without a
-    speaker come from a participant named ``unknown``.  Rows without conv_id belong
-    to no common conversation: each is a dialogue of its own.  Rows without a turn
-    come first.  Parts are cut by the count of messages, whatever the turn numbers;
-    ``crowd`` is about how many messages of one turn number are counted together.
+    Null texts are empty messages.  A row repeated exactly is one message.  Rows
+    without a speaker come from a participant named ``unknown``.  Rows without
+    conv_id belong to no common conversation: each is a dialogue of its own.
     """
-    name = F.coalesce(F.col("role"), F.lit("unknown"))
-    rows = turns.select(
-        F.col("conv_id"), F.col("turn").cast("long").alias("turn"), name.alias("speaker"),
-        F.coalesce(F.col("text"), F.lit("")).alias("body")).distinct()
-    # rows without a conversation are told apart by their content
-    rows = rows.withColumn("own", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "body")))
-    rows = rows.withColumn("order", F.xxhash64("speaker", "body"))
-    fitting = F.floor(F.count(F.lit(1)) * F.lit(float(part_chars)) / F.greatest(F.sum(F.length("body")), F.lit(1)))
-    long = (rows.where(F.col("conv_id").isNotNull()).groupBy(F.col("conv_id").alias("l"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.greatest(F.least(fitting, F.lit(turns_per_part)), F.lit(1)).alias("per_part"))
-            .where(F.col("n") > F.col("per_part")))
-    is_long = F.col("conv_id") == F.col("l")
-    columns = ["conv_id", "own", "part", "turn", "order", "speaker", "body", "repeated"]
-    whole = (rows.join(long, is_long, "left_anti")
-             .withColumn("part", F.lit(0).cast("long")).withColumn("repeated", F.lit(False)))
-    split = _split_long(rows.join(long, is_long), context_speakers, crowd)
-    message = F.struct("turn", "order", "speaker", "body", "repeated")
-    parts = (whole.select(*columns).unionByName(split.select(*columns)).groupBy("conv_id", "own", "part")
-             .agg(F.sort_array(F.collect_list(message)).alias("turns")))
-    speakers = (rows.where(~F.col("speaker").isin(*context_speakers))
-                .select(F.col("conv_id").alias("c"), F.col("own").alias("o"), F.col("speaker").alias("assistant"))
-                .distinct())
-    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("own").eqNullSafe(F.col("o")))
-
-    def view(m):
-        own = m["speaker"] == F.col("assistant")
-        role = (F.when(own, F.lit("assistant")).when(m["speaker"].isin(*context_speakers), m["speaker"])
-                .otherwise(F.lit("user")))
-        return F.struct(m["turn"].alias("turn"), role.alias("role"),
-                        F.when(role == "user", m["speaker"]).alias("name"), m["body"].alias("text"))
-
-    def head(m):
-        named = F.when(m["name"].isNotNull(), F.concat(F.lit(" name="), m["name"])).otherwise(F.lit(""))
-        return F.concat(F.lit(MESSAGE_START), m["role"], named, F.lit("\n"))
-
-    def extend(done, m):
-        start = done["length"] + F.length(head(m))
-        end = start + F.length(m["text"]) + F.lit(len(MESSAGE_END))
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("length"), F.when(
-            m["role"] == "assistant", F.array_append(done["targets"], span)).otherwise(done["targets"]).alias("targets"))
-
-    nothing = F.struct(F.lit(0).alias("length"),
-                       F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("targets"))
-    views = views.withColumn("messages", F.transform("turns", view))
-    first_turn = F.filter("turns", lambda m: ~m["repeated"])[0]["turn"]
-    return (views
-            .select("conv_id", "assistant", "part", first_turn.alias("first_turn"), "messages",
-                    F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["text"], F.lit(MESSAGE_END))),
-                                 "").alias("text"),
-                    F.aggregate("messages", nothing, extend)["targets"].alias("targets"),
-                    F.transform("messages", lambda m: m["role"] == "assistant").alias("target_mask")))
+    messages = turns.select(
+        "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
+        F.coalesce("text", F.lit("")).alias("body")).distinct()
+    in_context = F.col("speaker").isin(*context_speakers)
+    speakers = (turns.select(F.col("conv_id").alias("c"), F.coalesce("role", F.lit("unknown")).alias("assistant"))
+                .where(F.col("c").isNotNull() & ~F.col("assistant").isin(*context_speakers)).distinct())
+    alone = messages.where(F.col("conv_id").isNull() & ~in_context).withColumn("assistant", F.col("speaker"))
+    views = messages.join(speakers, F.col("conv_id") == F.col("c")).drop("c").unionByName(alone)
+
+    target = F.col("speaker") == F.col("assistant")
+    role = F.when(target, F.lit("assistant")).when(in_context, F.col("speaker")).otherwise(F.lit("user"))
+    name = F.when(~target & ~in_context, F.col("speaker"))
+    head = F.concat(F.lit(MESSAGE_START), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
+    return views.select(
+        "conv_id", "assistant", "turn", F.xxhash64("speaker", "body").alias("tie"), role.alias("role"),
+        name.alias("name"), F.concat(head, "body", F.lit(MESSAGE_END)).alias("text"), target.alias("target"),
+        F.when(target, F.length(head)).alias("target_start"))

@@ -1,6 +1,6 @@
 """Shards of records and perspectives of conversations."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -31,63 +31,40 @@ def turns(spark, rows):
     return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, messages string")
 
 
+def dialogues(rows):
+    """The messages of every dialogue in order."""
+    found = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["turn"] is not None, r["turn"] or 0, r["tie"])):
+        found[r["conv_id"], r["assistant"]].append(r)
+    return found
+
+
 def test_every_participant_is_the_assistant_once(spark):
     talk = turns(spark, [(1, 0, "system", "Be brief.", "x"), (1, 1, "ann", "Hi", "x"), (1, 2, "bob", "Hello", "x"),
                          (1, 3, "eve", None, "x"), (1, 3, "eve", None, "x"), (2, 0, "system", "Alone", "x"),
                          (None, 0, "ann", "lost", "x"), (None, 0, None, "lost too", "x"), (3, None, "ann", "", "x")])
-    got = {(r["conv_id"], r["assistant"]): r for r in rotate_perspectives(talk).collect()}
+    got = dialogues(rotate_perspectives(talk).collect())
     assert set(got) == {(1, "ann"), (1, "bob"), (1, "eve"), (None, "ann"), (None, "unknown"), (3, "ann")}
     bob = got[1, "bob"]
-    assert bob["text"] == ("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
-                           "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=eve\n<|im_end|>\n")
-    assert [bob["text"][t["start"]:t["end"]] for t in bob["targets"]] == ["Hello<|im_end|>\n"]
-    assert bob["target_mask"] == [False, False, True, False]
-
-
-def test_long_and_crowded_conversations_continue_in_parts(spark):
-    talk = turns(spark, [(1, i, "ann" if i % 2 else "bob", f"m{i}", "") for i in range(10)]
-                 + [(2, 0, "ann", f"at once {i}", "") for i in range(40)])
-    rows = rotate_perspectives(talk, turns_per_part=4, crowd=8).collect()
-    ann = sorted((r for r in rows if (r["conv_id"], r["assistant"]) == (1, "ann")), key=lambda r: r["part"])
-    assert [r["part"] for r in ann] == [0, 1, 2]
-    assert [m["text"] for r in ann for m in r["messages"]] == [f"m{i}" for i in range(10)]
-    crowd = sorted((r for r in rows if r["conv_id"] == 2), key=lambda r: r["part"])
-    assert [r["part"] for r in crowd] == list(range(len(crowd))) and len(crowd) > 3
-    assert sorted(m["text"] for r in crowd for m in r["messages"]) == sorted(f"at once {i}" for i in range(40))
+    assert "".join(r["text"] for r in bob) == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann\nHi<|im_end|>\n"
+        "<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user name=eve\n<|im_end|>\n")
+    assert [r["text"][r["target_start"]:] for r in bob if r["target"]] == ["Hello<|im_end|>\n"]
+    assert [r["target"] for r in bob] == [False, False, True, False]
     assert rotate_perspectives(talk.limit(0)).count() == 0
 
 
-def test_conversations_stay_whole_whatever_their_turn_numbers(spark):
-    talk = turns(spark, [(1, i, "ann" if i % 2 else "bob", f"m{i}", "") for i in range(200)]
-                 + [(2, 60 + i, "ann", f"m{i}", "") for i in range(10)]
-                 + [(3, 1_700_000_000_000 + 977 * i, "ann", f"m{i}", "") for i in range(10)])
-    rows = rotate_perspectives(talk).collect()
-    assert sorted((r["conv_id"], r["assistant"], r["part"], len(r["messages"])) for r in rows) == [
-        (1, "ann", 0, 200), (1, "bob", 0, 200), (2, "ann", 0, 10), (3, "ann", 0, 10)]
-
-
-def test_later_parts_begin_with_the_context(spark):
-    said = [(None, "ann", "early")] + [(10 ** 12 + 1000 * i, "system" if i in (0, 5) else "ann", f"m{i}") for i in range(11)]
-    talk = turns(spark, [(1, turn, role, text, "") for turn, role, text in said])
-    for limit in ({"turns_per_part": 4}, {"part_chars": 13}):
-        parts = sorted(rotate_perspectives(talk, **limit).collect(), key=lambda r: r["part"])
-        texts = [[m["text"] for m in r["messages"]] for r in parts]
-        if "turns_per_part" in limit:
-            assert texts == [["early", "m0", "m1", "m2"], ["m0", "m3", "m4", "m5", "m6"], ["m0", "m5", "m7", "m8", "m9", "m10"]]
-            assert [r["first_turn"] for r in parts] == [None, 10 ** 12 + 3000, 10 ** 12 + 7000]
-        assert len(parts) > 2 and all("m0" in t for t in texts)
-        assert all(r["text"][t["start"]:t["end"]].endswith("<|im_end|>\n") for r in parts for t in r["targets"])
-
-
-def test_parts_of_a_long_conversation_are_numbered_without_gathering_them(spark):
-    """Repeated, missing and far apart turn numbers; no row lists the parts of a conversation."""
-    numbers = [None] * 300 + [7] * 700 + [i * i * 1000 for i in range(1000)]
-    talk = turns(spark, [(1, n, "ann", f"m{i}", "") for i, n in enumerate(numbers)])
-    views = rotate_perspectives(talk, turns_per_part=9, crowd=50)
-    parts = sorted(views.collect(), key=lambda r: r["part"])
-    assert [r["part"] for r in parts] == list(range(223))
-    assert [len(r["messages"]) for r in parts] == [9] * 222 + [2]
-    said = [m for r in parts for m in r["messages"]]
-    assert [m["turn"] for m in said] == sorted(numbers, key=lambda n: -1 if n is None else n)
-    assert sorted(m["text"] for m in said) == sorted(f"m{i}" for i in range(2000))
-    assert "collect_set" not in views._jdf.queryExecution().optimizedPlan().toString()
+def test_perspectives_match_a_plain_version_at_any_length(spark):
+    """Short, long, crowded and far numbered conversations, all with their context."""
+    said = [(1, i, "system" if i % 500 == 0 else f"p{i % 3}", f"m{i}") for i in range(3000)]
+    said += [(2, 7, f"p{i % 2}", f"at once {i}") for i in range(400)]
+    said += [(3, 10 ** 12 + 977 * i, "ann" if i else "system", f"m{i}") for i in range(5)]
+    want = Counter()
+    for conv, turn, speaker, text in said:
+        for assistant in {s for c, _, s, _ in said if c == conv} - {"system"}:
+            role = "assistant" if speaker == assistant else "system" if speaker == "system" else f"user name={speaker}"
+            want[conv, assistant, turn, f"<|im_start|>{role}\n{text}<|im_end|>\n", speaker == assistant] += 1
+    rows = rotate_perspectives(turns(spark, [(*s, "") for s in said])).collect()
+    assert Counter((r["conv_id"], r["assistant"], r["turn"], r["text"], r["target"]) for r in rows) == want
+    crowd = dialogues(rows)
+    assert [r["tie"] for r in crowd[2, "p0"]] == [r["tie"] for r in crowd[2, "p1"]]
