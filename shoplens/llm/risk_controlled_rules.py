@@ -3,11 +3,12 @@
 A rule rejects documents in which a measure exceeds a cutoff.  For every stratum and
 rule, labelled good documents are counted above each cutoff of a fixed ladder, and the
 exact binomial probability of so few among them is computed for a true rejection rate
-at the limit.  Going from the most lenient cutoff to stricter ones, a cutoff is proven
+at the rule's limit.  Going from the most lenient cutoff to stricter ones, a cutoff is proven
 while that probability stays under the error level; the first failure ends the
 sequence, so the ladder needs no correction of its own.  The error level is divided by
-the number of strata and rules tested.  With probability ``confidence`` no rule in any
-stratum rejects more than ``limit`` of the good documents.
+the number of strata and rules tested, and the limit by the number of rules.  So with
+probability ``confidence`` all rules together reject at most ``limit`` of the good
+documents of any stratum.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang"
         i.alias("step"), cutoff.alias("cutoff"), above(i, "good").alias("hits"), above(i, "bad").alias("caught")))
     upto = Window.partitionBy("stratum", "rule").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     counted = (groups.select("stratum", "rule", "trials", "tests", F.inline(ladder))
-               .withColumn("p_value", binomial_tail(F.col("hits"), F.col("trials"), limit))
+               .withColumn("p_value", binomial_tail(F.col("hits"), F.col("trials"), limit / len(MEASURES)))
                .withColumn("worst", F.max("p_value").over(upto)))
     gain = F.col("caught") - F.col("hits")
     return (counted.where((F.col("worst") <= F.lit(1 - confidence) / F.col("tests")) & (gain > 0))

@@ -121,15 +121,30 @@ def test_binomial_tail_is_exact(spark):
 
 
 def test_rules_need_proof_and_then_reject(spark):
-    good = [(i, "en", "plain words " * 1 + " ".join(f"w{i}x{j}" for j in range(30))) for i in range(1200)]
-    bad = [(i, "en", " ".join(f"w{i}x{j}***" for j in range(30))) for i in range(1200, 1260)]
-    few = [(i, "de", " ".join(f"w{i}x{j}***" for j in range(30))) for i in range(2000, 2010)]
+    good = [(i, "en", "plain words " * 1 + " ".join(f"w{i}x{j}" for j in range(30))) for i in range(2400)]
+    bad = [(i, "en", " ".join(f"w{i}x{j}***" for j in range(30))) for i in range(2400, 2460)]
+    few = [(i, "de", " ".join(f"w{i}x{j}***" for j in range(30))) for i in range(3000, 3010)]
     measured = measure_texts(spark.createDataFrame(good + bad + few + [(None, None, None)], "doc_id long, lang string, text string"))
-    labels = spark.createDataFrame([(i, int(i < 1200)) for i, _, _ in good + bad + few] + [(None, 1), (1, None)],
+    labels = spark.createDataFrame([(i, int(i < 2400)) for i, _, _ in good + bad + few] + [(None, 1), (1, None)],
                                    "doc_id long, quality int")
     cutoffs = choose_cutoffs(measured, labels)
     assert [(r["stratum"], r["rule"]) for r in cutoffs.collect()] == [("en", "symbol_share")]
     kept = {r["doc_id"]: r["kept"] for r in judge_documents(measured, cutoffs).collect()}
-    assert all(kept[i] for i in range(1200)) and not any(kept[i] for i in range(1200, 1260))
-    assert all(kept[i] for i in range(2000, 2010)) and kept[None] is False
+    assert all(kept[i] for i in range(2400)) and not any(kept[i] for i in range(2400, 2460))
+    assert all(kept[i] for i in range(3000, 3010)) and kept[None] is False
     assert judge_documents(measured, choose_cutoffs(measured, labels.limit(0))).count() == len(kept)
+
+
+def test_all_rules_together_keep_the_limit(spark):
+    """Each measure is high in its own 0.7 % of the good documents: one rule alone would pass, all four may not."""
+    def text(i):
+        words = [f"w{i}x{j}" for j in range(40)]
+        odd = {0: [w + "***" for w in words], 1: [w.upper() for w in words], 2: (words[:10] * 2 + words[20:])}
+        return " ".join(odd.get(i % 143, words)) if i < 20_000 else " ".join(w.upper() + "***" for w in words)
+
+    rows = [(i, "en", text(i)) for i in range(21_000)]
+    measured = measure_texts(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    labels = spark.createDataFrame([(i, int(i < 20_000)) for i in range(21_000)], "doc_id long, quality int")
+    judged = judge_documents(measured, choose_cutoffs(measured, labels))
+    rejected = judged.where((F.col("doc_id") < 20_000) & (F.size("failed_rules") > 0)).count()
+    assert rejected <= 200
