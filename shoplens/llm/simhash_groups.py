@@ -161,33 +161,74 @@ def _search(distance: int, rows_at_once: int = 500_000, few: int = 4):
     return run
 
 
+def _full_entries(filed: DataFrame, distance: int, segments: int, block: int) -> DataFrame:
+    """Table entries that hold or attract more than ``block`` fingerprints: s, v, filed_blocks, lookup_blocks.
+
+    ``filed`` counts the fingerprints (n) filed under each segment and value.  Those of
+    one value look up the values in the ball around it, so lookups are counted from
+    the fuller values alone; all others together add less than ``block`` to an entry.
+    """
+    plan = segment_plan(distance, segments)
+    balls = [[sum(1 << b for b in flips) for n in range(1, radius + 1) for flips in combinations(range(size), n)]
+             for _, size, radius in plan]
+    fuller = filed.where(F.col("n") * max(1, *map(len, balls)) > block).checkpoint()
+    n_lookups = fuller.select("s", "v", F.lit(0).cast("long").alias("n"))
+    for s, masks in enumerate(balls):
+        if masks:
+            ball = F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda m: F.col("v").bitwiseXOR(m))
+            met = fuller.where(F.col("s") == s).select("s", F.col("v").alias("own"), F.explode(ball).alias("v"), "n")
+            n_lookups = n_lookups.unionByName((met.where("v > own") if plan[s][2] == 1 else met).drop("own"))
+    n_lookups = n_lookups.groupBy("s", "v").agg(F.sum("n").alias("lookups"))
+    return (n_lookups.join(filed, ["s", "v"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+            .where((F.col("n") > block) | (F.col("lookups") > block))
+            .select("s", "v", F.ceil(F.col("n") / block).alias("filed_blocks"),
+                    F.greatest(F.ceil(F.col("lookups") / block), F.lit(1)).alias("lookup_blocks")))
+
+
+def _dealt_entries(prints: DataFrame, distance: int, segments: int, block: int) -> DataFrame:
+    """entry, fingerprint and probe: what is compared together, full table entries split."""
+    fp = F.col("fingerprint")
+    prints = prints.toDF("fingerprint")
+    entries = (prints.select("fingerprint", F.explode(_entries(fp, distance, segments)).alias("e"))
+               .select("fingerprint", "e.segment", "e.value", "e.probe"))
+    filed = (prints.select(F.explode(F.filter(_entries(fp, distance, segments), lambda e: ~e["probe"])).alias("e"))
+             .groupBy(F.col("e.segment").alias("s"), F.col("e.value").alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    full = _full_entries(filed, distance, segments, block)
+
+    def blocks(count: Column) -> Column:
+        return F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(
+            F.expr("cast(array() as array<bigint>)"))
+
+    def task(i: Column, j: Column, lookup: Column) -> Column:
+        return F.struct(i.cast("long").alias("i"), j.cast("long").alias("j"), lookup.cast("long").alias("lookup"))
+
+    own = F.pmod(F.xxhash64("fingerprint"), F.when(F.col("probe"), F.col("lookup_blocks")).otherwise(
+        F.greatest("filed_blocks", F.lit(1))))
+    with_filed = F.transform(F.filter(blocks(F.col("filed_blocks")), lambda other: other != own),
+                             lambda other: task(F.least(own, other), F.greatest(own, other), F.lit(-1)))
+    tasks = (F.when(F.col("filed_blocks").isNull(), F.array(task(F.lit(0), F.lit(0), F.lit(0))))
+             .when(F.col("probe"), F.transform(blocks(F.col("filed_blocks")), lambda i: task(i, i, own)))
+             .otherwise(F.concat(with_filed, F.transform(blocks(F.col("lookup_blocks")), lambda n: task(own, own, n)))))
+    return (entries.join(full, (F.col("segment") == F.col("s")) & (F.col("value") == F.col("v")), "left")
+            .withColumn("task", F.explode(tasks))
+            # a hash names the entry; two entries that share one only add comparisons
+            .select(F.xxhash64("segment", "value", "task.i", "task.j", "task.lookup").alias("entry"),
+                    "fingerprint", "probe"))
+
+
 def fingerprint_links(prints: DataFrame, distance: int = 4, segments: int = 3,
                       block: int = 50_000) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``distance`` bits of each other.
 
     ``prints`` has one column of distinct longs.  More segments mean fewer lookups and
-    fuller table entries; 3 suit up to some 100 million fingerprints.  An entry under
-    which more than ``block`` fingerprints are filed is split: its members are dealt
-    over blocks, and each pair of blocks is searched by its own task, so every pair is
-    still compared.
+    fuller table entries; 3 suit up to some 100 million fingerprints.  An entry that
+    holds or attracts more than ``block`` fingerprints is split: those filed there and
+    those that look it up are dealt over blocks, and each pair of blocks that can hold a
+    link is searched by its own task, so every pair is still compared.  Lookups of such
+    an entry are dropped before the shuffle if nothing is filed under it.
     """
-    fp = F.col("fingerprint")
-    entries = (prints.toDF("fingerprint").select("fingerprint", F.explode(_entries(fp, distance, segments)).alias("e"))
-               .select("fingerprint", "e.segment", "e.value", "e.probe"))
-    filed = (prints.toDF("fingerprint").select(F.explode(F.filter(_entries(fp, distance, segments),
-                                                                  lambda e: ~e["probe"])).alias("e"))
-             .groupBy(F.col("e.segment").alias("s"), F.col("e.value").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > block).select("s", "v", F.ceil(F.col("n") / block).alias("blocks")))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = (entries.join(filed, (F.col("segment") == F.col("s")) & (F.col("value") == F.col("v")), "left")
-             .withColumn("pair", F.explode(F.when(F.col("blocks").isNull(), F.array(F.struct(
-                 F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))).otherwise(pairs)))
-             # a hash names the entry; two entries that share one only add comparisons
-             .select(F.xxhash64("segment", "value", "pair.i", "pair.j").alias("entry"), "fingerprint", "probe"))
-    return (dealt.repartition("entry").sortWithinPartitions("entry", "probe")
-            .mapInPandas(_search(distance), "a long, b long"))
+    return (_dealt_entries(prints, distance, segments, block).repartition("entry")
+            .sortWithinPartitions("entry", "probe").mapInPandas(_search(distance), "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

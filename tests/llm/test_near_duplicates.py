@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import simhash_groups as s
 from shoplens.llm.components import connected_components
@@ -42,6 +43,21 @@ def test_links_connect_what_brute_force_connects(spark, distance, segments, bloc
     assert {v: roots.get(v, v) for v in values} == brute_roots(values, distance)
 
 
+def test_a_common_segment_fills_no_entry(spark):
+    """Many fingerprints share one segment: no task gets them all, and lookups that find nothing are dropped."""
+    r = random.Random(5)
+    values = {(r.getrandbits(42) << 22) | 12345 for _ in range(6000)}
+    values |= {v ^ (1 << 3) ^ (1 << 40) for v in r.sample(sorted(values), 20)}
+    values = sorted(int(np.uint64(v).view(np.int64)) for v in values)
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    sizes = s._dealt_entries(prints, 4, 3, 500).groupBy("entry").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("probe").alias("lookups")).where("n > 500").collect()
+    assert sizes and max(row["n"] for row in sizes) < 1500
+    assert all(row["lookups"] < row["n"] for row in sizes)
+    roots = {row["node"]: row["root"] for row in connected_components(s.fingerprint_links(prints, 4, 3, 500)).collect()}
+    assert {v: roots.get(v, v) for v in values} == brute_roots(values, 4)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 500), (None, 1), (601, 600)], "a long, b long")
     got = {r["node"]: r["root"] for r in connected_components(links).collect()}
