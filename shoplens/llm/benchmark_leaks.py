@@ -55,8 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     containment.  Documents without a leak do not occur; rows repeated exactly occur
     once.  Null texts hold nothing, and items of fewer than five words are no evidence
     and are never found.  Items with equal id and text count once.  The benchmark's
-    shingles are broadcast only if at most ``broadcast_rows``.  Candidates are
-    checkpointed, so the documents are searched once.
+    shingles and the ids of candidate documents are broadcast only if at most
+    ``broadcast_rows``.  Candidates are checkpointed, so they are searched once.
     """
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
              .select(F.struct("item_id", F.xxhash64("words").alias("text_hash")).alias("item"),
@@ -69,7 +69,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
                   .select("doc_id", "text_hash", "item").distinct().checkpoint())
     hit = candidates.select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).distinct()
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))
-    held = (rows.join(hit, same, "left_semi").select("doc_id", "text_hash", F.explode(F.array_distinct(
+    # whole texts meet the hits, so a shuffle would not carry the words of all documents
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    hit_rows = (texts.join(_small(hit, broadcast_rows), same, "left_semi")
+                .select("doc_id", "text_hash", _words(F.col("text")).alias("words")))
+    held = (hit_rows.select("doc_id", "text_hash", F.explode(F.array_distinct(
         _shingles(F.col("words"), lambda w: F.array_join(w, " ")))).alias("shingle")).distinct())
     wanted = items.select("item", F.size("shingles").alias("shingles"), F.explode("shingles").alias("shingle"))
     found = (held.join(_small(wanted, broadcast_rows), "shingle").groupBy("doc_id", "text_hash", "item", "shingles")
