@@ -182,6 +182,14 @@ def joining_cohort_retention(clean: DataFrame, last_year: int = 2023) -> DataFra
                     (100.0 * F.col("n_remaining") / F.col("n_joined")).alias("retention_pct")))
 
 
+def _listed_states(snapshots: DataFrame) -> DataFrame:
+    """The company and format (``_state``) of every shop on each snapshot date: of several
+    rows the smallest company, then format, nulls last."""
+    state = F.struct(F.col("company").isNull(), "company", F.col("shop_format").isNull(), "shop_format")
+    return (snapshots.where(F.col("snapshot_on").isNotNull())
+            .groupBy("shop_id", "snapshot_on").agg(F.min(state).alias("_state")))
+
+
 def registry_change_history(snapshots: DataFrame) -> DataFrame:
     """Successive registry snapshots merged into dated periods of each shop's
     company and format.
@@ -192,10 +200,8 @@ def registry_change_history(snapshots: DataFrame) -> DataFrame:
     counts, nulls last.  Only the list of snapshot dates is shared between shops.
     """
     dates = snapshots.select(F.array_sort(F.collect_set("snapshot_on"))).scalar()
-    state = F.struct(F.col("company").isNull(), "company", F.col("shop_format").isNull(), "shop_format")
     shop = Window.partitionBy("shop_id").orderBy("snapshot_on")
-    states = (snapshots.where(F.col("snapshot_on").isNotNull())
-              .groupBy("shop_id", "snapshot_on").agg(F.min(state).alias("_state"))
+    states = (_listed_states(snapshots)
               .withColumn("_position", F.array_position(dates, F.col("snapshot_on")))
               .withColumn("_continues", (F.lag("_position").over(shop) == F.col("_position") - 1)
                           & F.lag("_state").over(shop).eqNullSafe(F.col("_state")))
@@ -207,3 +213,24 @@ def registry_change_history(snapshots: DataFrame) -> DataFrame:
                     F.col("_state.shop_format").alias("shop_format"), "valid_from",
                     # array positions count from 1, get() from 0: this is the next snapshot
                     F.get(dates, F.col("_last")).alias("valid_to")))
+
+
+def extend_change_history(history: DataFrame, snapshot: DataFrame, snapshot_on: dt.date) -> DataFrame:
+    """A change history with the registry of one later date added.
+
+    A shop listed as before keeps its open period; otherwise that ends on the date, and a
+    listed shop starts a new one.  Adding the last date again changes nothing.
+    """
+    listed = _listed_states(snapshot.where(F.col("snapshot_on") == F.lit(snapshot_on))).select(
+        F.col("shop_id").alias("_shop"), F.col("_state.company").alias("_company"),
+        F.col("_state.shop_format").alias("_format"), F.lit(True).alias("_listed"))
+    still_open = history.where(F.col("valid_to").isNull()).withColumn("_open", F.lit(True))
+    both = still_open.join(listed, F.col("shop_id").eqNullSafe(F.col("_shop")), "full")
+    same = F.coalesce(F.col("_open") & F.col("_listed") & F.col("company").eqNullSafe(F.col("_company"))
+                      & F.col("shop_format").eqNullSafe(F.col("_format")), F.lit(False))
+    day, columns = F.lit(snapshot_on), ["shop_id", "company", "shop_format", "valid_from", "valid_to"]
+    kept = both.where("_open").withColumn("valid_to", F.when(~same, day)).select(*columns)
+    begun = both.where(F.col("_listed") & ~same).select(
+        F.col("_shop").alias("shop_id"), F.col("_company").alias("company"), F.col("_format").alias("shop_format"),
+        day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    return history.where(F.col("valid_to").isNotNull()).select(*columns).unionByName(kept).unionByName(begun)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import (completeness, deliveries, estimates, products, promotions, rankings, registry,
                                 sales, scorecards)
-from shoplens.plans import ingest
+from shoplens.plans import ingest, registry_history
 from shoplens.plans.context import ReportInputs
-from shoplens.plans.reports import run_monthly_reports, write_report_csv_files
+from shoplens.plans.reports import run_monthly_reports, write_report_csv_files, write_restatement
 from shoplens.schemas import REGISTRY_COLUMNS
 from shoplens.session import scratch_path
 from shoplens.sources import sales_files
@@ -370,13 +370,17 @@ def joining_cohort_retention(spark: SparkSession, data_dir: str, last_year: int
     return registry.joining_cohort_retention(_inputs(spark, data_dir).clean, last_year)
 
 
-def registry_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry.registry_change_history(_inputs(spark, data_dir).tables.registry_snapshots)
+def registry_change_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the history of all snapshots but the last under ``output_root``, then add that one."""
+    snapshots, root = _inputs(spark, data_dir).tables.registry_snapshots, output_root or scratch_path(spark, "registry-history")
+    newest = F.col("snapshot_on") == snapshots.select(F.max("snapshot_on")).scalar()
+    registry_history.start_registry_history(snapshots.where(~newest), root)
+    return registry_history.add_registry_snapshot(snapshots.where(newest), root)
 
 
 def turnover_by_company_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.turnover_by_company_at_sale(_inputs(spark, data_dir).tables.sales,
-                                             registry_change_history(spark, data_dir))
+    t = _inputs(spark, data_dir).tables
+    return sales.turnover_by_company_at_sale(t.sales, registry.registry_change_history(t.registry_snapshots))
 
 
 # --- comparisons between shops ------------------------------------------------------
@@ -403,9 +407,10 @@ def turnover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_close_restatement(spark: SparkSession, data_dir: str, closed_at: dt.datetime = dt.datetime(2024, 2, 3),
-                            month: dt.date = REPORT_MONTH) -> DataFrame:
+                            month: dt.date = REPORT_MONTH, output_root: str | None = None) -> DataFrame:
+    """Write the changed shop-days and the reports they touch under ``output_root``, and return the former."""
     t = _inputs(spark, data_dir).tables
-    return deliveries.month_close_restatement(t.sales, t.registry, closed_at, month)
+    return write_restatement(t.sales, t.registry, output_root or scratch_path(spark, "restatement"), closed_at, month)
 
 
 # --- from and to CSV files ------------------------------------------------------------

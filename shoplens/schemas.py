@@ -62,7 +62,19 @@ PRICED_LINE_COLUMNS = [
     "unit_net", "sale_date", "cost_total", "net_total", "gross_total", "margin_pct", "status",
 ]
 
-DAILY_TURNOVER_COLUMNS = ["company", "shop_id", "sale_date", "cost_total", "gross_total", "net_total"]
+DAILY_TURNOVER_SCHEMA = T.StructType([
+    T.StructField("company", T.StringType()), T.StructField("shop_id", T.LongType()),
+    T.StructField("sale_date", T.DateType()), T.StructField("cost_total", T.DoubleType()),
+    T.StructField("gross_total", T.DoubleType()), T.StructField("net_total", T.DoubleType()),
+])
+DAILY_TURNOVER_COLUMNS = DAILY_TURNOVER_SCHEMA.names
+
+# A shop's company and format from one registry snapshot until another (null: still).
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("shop_id", T.LongType()), T.StructField("company", T.StringType()),
+    T.StructField("shop_format", T.StringType()), T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
 
 # Header names of delivered sales CSV files, in the order of SALES_LINE_COLUMNS.
 SALES_FILE_HEADER = ["Shop_ID", "Kod", "Ilosc", "StawkaVAT", "shop_zn", "shop_sb", "shop_sn", "data"]

@@ -78,6 +78,27 @@ def test_daily_load_counts_the_last_file_and_repeats_nothing(spark, tmp_path):
         assert {(r.sale_date, r.net_total) for r in daily.collect()} == want, root
 
 
+def test_daily_load_reads_and_renews_only_the_days_that_arrive(spark, tmp_path):
+    """The lines of another day are made unreadable; a correction leaves a day without valid lines."""
+    registry, root = spark.createDataFrame(EDGE_REGISTRY, schemas.REGISTRY_SCHEMA), str(tmp_path / "sales")
+    first = _lines(spark, "a.csv", [HEADER, "1,111,1,23,1,2,1.5,2024-01-02", "1,111,1,23,1,2,1.5,2024-01-03",
+                                    "1,111,1,23,1,2,1.5,"])
+    ingest.load_deliveries(first, registry, root, "monday")
+    untouched = [p for p in (tmp_path / "sales").glob("*/**/sale_date=2024-01-02/*.parquet") if "turnover" not in str(p)]
+    assert len(untouched) == 2
+    for path in untouched:
+        path.write_bytes(b"not a table")
+    fix = _lines(spark, "b.csv", [HEADER, "1,111,99999,23,1,2,1.5,2024-01-03", "1,111,2,23,1,2,1.5,"])
+    daily = ingest.load_deliveries(fix, registry, root, "tuesday")
+    assert [(r.sale_date, r.net_total) for r in daily.collect()] == [(D(2024, 1, 2), 1.5)]
+    of_fix = ingest.current_sales(spark, root).where("sale_date is null or sale_date > '2024-01-02'").collect()
+    assert {(r.sale_date, r.quantity, r.file_name) for r in of_fix} == {
+        (D(2024, 1, 3), 99999.0, "b.csv"), (None, 2.0, "b.csv")}
+    nothing = ingest.load_deliveries(_lines(spark, "c.csv", ["no header"]), registry, root, "wednesday")
+    assert nothing.count() == 1
+    assert ingest.load_deliveries(first.limit(0), registry, str(tmp_path / "empty"), "monday").count() == 0
+
+
 def test_csv_reports_have_headings_and_all_rows(spark, tmp_path):
     sales = [*EDGE_SALES, line(1, 'a "b", c', 1.0, 23.0, 1.0, 2.0, 1.5, D(2024, 1, 2))]
     ri = ReportInputs.from_dir(spark, write_tables(spark, str(tmp_path / "in"), EDGE_REGISTRY, sales))

@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens import schemas
 from shoplens.operators import deliveries, rankings, registry, sales
 from shoplens.plans import queries as q
+from shoplens.plans import registry_history as history
+from shoplens.plans import reports
 from tests.builders import EDGE_REGISTRY, EDGE_SALES, line, shop, write_tables
 
 D, T = dt.date, dt.datetime
@@ -38,6 +43,40 @@ def test_restatement_names_added_and_changed_days(spark):
         ("North", 3, D(2024, 1, 4), "added", None, 2.0, None, 1.5)}
 
 
+def test_restatement_writes_the_reports_it_touches_and_no_others(spark, tmp_path):
+    late, day = T(2024, 2, 5, 6), D(2024, 1, 2)
+    lines = _sales(spark, [line(1, "111", 9000.0, 23.0, 1.0, 2.0, 1.5, day), line(2, "111", 1.0, 23.0, 1.0, 2.0, 1.5, day),
+                           line(1, "111", 2.0, 23.0, 1.0, 2.0, 1.5, day, "fix.csv", late),
+                           line(4, "111", 1.0, 23.0, 1.0, 2.0, 1.5, day)])
+    shops = spark.createDataFrame([shop(1, "North", "MINI", None), shop(2, "North", "MINI", None),
+                                   shop(4, "South", "MINI", None)], schemas.REGISTRY_SCHEMA)
+    root = str(tmp_path)
+    listed = reports.write_restatement(lines, shops, root, T(2024, 2, 3), D(2024, 1, 1))
+    assert [(r.shop_id, r.change, r.net_after) for r in listed.collect()] == [(1, "added", 3.0)]
+    turnover = reports.read_dataset(spark, root, reports.COMPANY_TURNOVER).collect()
+    assert {(r.company, r.shop_id, r.net_total) for r in turnover} == {("North", 1, 3.0), ("North", 2, 1.5)}
+    sold = reports.read_dataset(spark, root, reports.SHOP_SALES_REPORT).collect()
+    assert [(r.company, int(r.shop_id), r.status, r.quantity) for r in sold] == [("North", 1, "valid", 2.0)]
+    assert reports.write_restatement(lines.limit(0), shops, f"{root}/none", T(2024, 2, 3), D(2024, 1, 1)).count() == 0
+
+
+def test_stored_history_grows_by_snapshots(spark, tmp_path):
+    days = [D(2023, 11, 30), D(2023, 12, 31), D(2024, 1, 31), D(2024, 2, 29)]
+    states = [("North", "North", "South", "South"), (None, None, "gone", None), ("gone", "East", "East", "gone"),
+              ("East", "gone", "East", "East")]
+    rows = [(day, *shop(i, company, "MINI", None)) for i, row in enumerate(states) for day, company in zip(days, row)
+            if company != "gone"]
+    rows += [(days[3], *shop(0, "West", "MINI", None)), (None, *shop(8, "lost", "MINI", None))]
+    snapshots, root = spark.createDataFrame(rows, schemas.SNAPSHOTS_SCHEMA), str(tmp_path)
+    history.start_registry_history(snapshots.where(F.col("snapshot_on") < days[0]), root)
+    for day in (days[0], days[1], days[1], days[2], days[3], days[3]):
+        got = history.add_registry_snapshot(snapshots.where(F.col("snapshot_on") == day), root)
+        want = registry.registry_change_history(snapshots.where(F.col("snapshot_on") <= day))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    with pytest.raises(ValueError):
+        history.add_registry_snapshot(snapshots.where(F.col("snapshot_on") == days[2]), root)
+
+
 def test_history_and_turnover_follow_a_shop_that_moved(spark):
     days = [D(2023, 11, 30), D(2023, 12, 31), D(2024, 1, 31)]
     rows = [(day, *shop(1, company, "MINI", D(2019, 1, 1))) for day, company in zip(days, ("North", "North", "South"))]
