@@ -4,6 +4,8 @@ broadcast."""
 
 import os
 
+import pytest
+
 from shoplens.operators.promotions import audited_sales
 from shoplens.plans import queries as q
 from shoplens.plans.context import ReportInputs
@@ -44,3 +46,12 @@ def test_the_audit_and_the_matrix_read_sales_once(spark, data_root):
     # what follows comes from the stored pass
     assert "shop_sales.parquet" not in plan(q.promotion_audit(spark, d))
     assert "shop_sales.parquet" not in plan(q.completeness_matrix(spark, d))
+
+
+@pytest.mark.parametrize("name", ["duplicate_sales_lines", "product_turnover_by_company"])
+def test_tasks_that_read_lines_hold_no_sums(spark, data_root, name):
+    """Nearly every line has a group of its own, so sums are taken only after the shuffle."""
+    df = getattr(q, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split(" Exchange hashpartitioning")[-1]
+    assert "Scan parquet" in before_shuffle and "HashAggregate" not in before_shuffle
