@@ -26,8 +26,12 @@ def product_turnover_by_company(priced: DataFrame) -> DataFrame:
 
     Two aggregation levels -- per (company, product, shop), then per (company,
     product) -- give the distinct shop count as a plain row count, so no input
-    row is duplicated for the distinct count."""
+    row is duplicated for the distinct count.  A shop's lines of a product are few, so
+    they meet before they are summed: the tasks that read the lines would hold a sum
+    for nearly every line."""
     per_shop = (with_ean_number(valid_lines(priced)).where(F.col("company").isNotNull())
+                .select("company", "ean_number", "shop_id", "quantity", "net_total", "gross_total")
+                .repartition("company", "ean_number", "shop_id")
                 .groupBy("company", "ean_number", "shop_id")
                 .agg(F.count(F.lit(1)).alias("_lines"), sum_cents("quantity").alias("_q"),
                      sum_cents("net_total").alias("_n"), sum_cents("gross_total").alias("_g")))
