@@ -1,13 +1,18 @@
 """The text of the CSV exports becomes tables and reports; what cannot be read is reported."""
 
 import datetime as dt
+import io
 import os
+import tracemalloc
+
+import pyarrow as pa
 
 from shoplens import schemas
 from shoplens.plans import ingest, reports
 from shoplens.plans.context import ReportInputs
 from shoplens.plans.labels import SALES_REPORT
 from shoplens.sources.exports import parse_promotion_export, parse_registry_export
+from shoplens.sources.shop_folders import _count_lines, _CsvFile
 from tests.builders import EDGE_PROMOTIONS, EDGE_REGISTRY, EDGE_SALES, line, write_tables
 
 D = dt.date
@@ -113,3 +118,18 @@ def test_csv_reports_have_headings_and_all_rows(spark, tmp_path):
     assert {t[0] for t in text} == {parts["hq_turnover", None, None, None].header}
     keys = [tuple(row.split(",")[:3]) for t in text for row in t[1:]]
     assert keys == sorted(keys) and len(keys) == parts["hq_turnover", None, None, None].n_rows
+
+
+def test_csv_lines_are_written_in_one_piece(tmp_path):
+    rows = pa.RecordBatch.from_pydict({"line": [f'{i},"a ""b""\n c",4.92\n' for i in range(50_000)]})
+    file = _CsvFile(str(tmp_path / "part.csv"), rows.schema, "Kod,Nazwa,Cena")
+    tracemalloc.start()
+    try:
+        file.write(rows[10:])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert file.close() == 49_990 and peak < 100_000
+    text = (tmp_path / "part.csv").read_bytes()
+    assert text == b"Kod,Nazwa,Cena\n" + "".join(rows["line"].to_pylist()[10:]).encode()
+    assert {_count_lines(io.BytesIO(text[:1500]), size) for size in (1, 2, 7, 5000)} == {_count_lines(io.BytesIO(text[:1500]))}
