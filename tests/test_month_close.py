@@ -60,6 +60,24 @@ def test_restatement_writes_the_reports_it_touches_and_no_others(spark, tmp_path
     assert reports.write_restatement(lines.limit(0), shops, f"{root}/none", T(2024, 2, 3), D(2024, 1, 1)).count() == 0
 
 
+def test_restated_reports_never_gather_sales_lines_by_company(spark, tmp_path, monkeypatch):
+    """One company may hold a third of all lines, which would then lie in one task."""
+    written, write = {}, reports.write_dataset
+    monkeypatch.setattr(reports, "write_dataset", lambda df, root, ds, *a: written.update({ds: df}) or write(df, root, ds, *a))
+    folder = write_tables(spark, str(tmp_path / "in"), EDGE_REGISTRY, EDGE_SALES)
+    reports.write_restatement(spark.read.parquet(f"{folder}/shop_sales.parquet"),
+                              spark.read.parquet(f"{folder}/shop_registry.parquet"), str(tmp_path / "out"),
+                              T(2024, 1, 4), D(2024, 1, 1))
+    for ds in (reports.COMPANY_TURNOVER, reports.SHOP_SALES_REPORT):
+        above = []
+        for node in written[ds]._jdf.queryExecution().optimizedPlan().toString().splitlines():
+            depth = len(node) - len(node.lstrip(" :+-"))
+            above = [(d, n) for d, n in above if d < depth] + [(depth, node)]
+            if "Relation" in node and "unit_gross" in node:
+                joins = [n for _, n in above if "Join" in n]
+                assert joins and not [n for n in joins if "(company#" in n]
+
+
 def test_stored_history_grows_by_snapshots(spark, tmp_path):
     days = [D(2023, 11, 30), D(2023, 12, 31), D(2024, 1, 31), D(2024, 2, 29)]
     states = [("North", "North", "South", "South"), (None, None, "gone", None), ("gone", "East", "East", "gone"),
